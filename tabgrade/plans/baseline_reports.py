@@ -1,0 +1,267 @@
+"""Holdout reports graded by the alcohol baseline rule.
+
+The rule ``least(8, greatest(3, floor(alcohol) - 5))`` grades every labelled
+row of the validation and test batches without a trained model.  The reports
+here (confusion matrices, accuracy and F1 scores, per-class figures, previews)
+are the same ones produced for real models; running them on the baseline both
+checks the report code and gives the score a model has to beat.
+
+Scored pairs: ``lab_samples`` rows of validation or test batches with a grade
+in 0..10 and a present alcohol value; repeats all count.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tabgrade.functions.columns import (acidity_rule, alcohol_rule, constant_grade, present,
+                                        utc_month, valid_label)
+from tabgrade.operators import metrics as M
+from tabgrade.settings import HOLDOUT_ROLES
+from tabgrade.sources.tables import samples_of_roles
+
+
+def baseline_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Holdout rows with their label and the alcohol rule's grade."""
+    rows = samples_of_roles(spark, root, HOLDOUT_ROLES)
+    rows = rows.where(valid_label() & present("alcohol"))
+    return rows.select("sample_id", "batch_id", "line_no", "measured_at", "alcohol",
+                       "volatile_acidity", "sulphates",
+                       F.col("quality").alias("label"), alcohol_rule().alias("prediction"))
+
+
+def label_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Label and prediction of every scored row, never collected."""
+    return M.label_pairs(baseline_pairs(spark, root), keep=("batch_id", "line_no"))
+
+
+def confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Confusion cells that occur: label, prediction, n."""
+    return M.confusion(baseline_pairs(spark, root))
+
+
+def confusion_dense(spark: SparkSession, root: str) -> DataFrame:
+    """Square confusion matrix over every grade seen, zeros included."""
+    return M.confusion_dense(M.confusion(baseline_pairs(spark, root)))
+
+
+def confusion_wide(spark: SparkSession, root: str) -> DataFrame:
+    """One row per true grade with a map of counts per predicted grade."""
+    return M.confusion_wide(M.confusion(baseline_pairs(spark, root)))
+
+
+def accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """One row: number of pairs and accuracy."""
+    return M.quality_metrics(M.confusion(baseline_pairs(spark, root))).select("n", "accuracy")
+
+
+def micro_f1(spark: SparkSession, root: str) -> DataFrame:
+    """One row: number of pairs and micro-averaged F1."""
+    return M.quality_metrics(M.confusion(baseline_pairs(spark, root))).select("n", "micro_f1")
+
+
+def weighted_f1(spark: SparkSession, root: str) -> DataFrame:
+    """One row: number of pairs and support-weighted F1."""
+    return M.quality_metrics(M.confusion(baseline_pairs(spark, root))).select("n", "weighted_f1")
+
+
+def per_class_f1(spark: SparkSession, root: str) -> DataFrame:
+    """Per grade: support, predicted, tp, precision, recall, F1."""
+    return M.per_class_f1(M.confusion(baseline_pairs(spark, root)))
+
+
+def metrics_by_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy, micro F1 and weighted F1 per batch."""
+    cells = M.confusion(baseline_pairs(spark, root), by=["batch_id"])
+    return M.quality_metrics(cells, by=["batch_id"])
+
+
+def metrics_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy and weighted F1 per UTC month of measurement (null month for unknown times)."""
+    pairs = baseline_pairs(spark, root).withColumn("month", utc_month("measured_at"))
+    cells = M.confusion(pairs, by=["month"])
+    return M.quality_metrics(cells, by=["month"]).select("month", "n", "accuracy", "weighted_f1")
+
+
+def top_confusions(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most frequent wrong (label, prediction) cells with their share of all pairs."""
+    return M.top_confusions(M.confusion(baseline_pairs(spark, root)), k=10)
+
+
+def misclassified_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Wrongly graded rows with the measurements worth inspecting."""
+    return M.misclassified(baseline_pairs(spark, root), columns=(
+        "sample_id", "batch_id", "line_no", "label", "prediction", "alcohol",
+        "volatile_acidity", "sulphates"))
+
+
+def prediction_preview(spark: SparkSession, root: str) -> DataFrame:
+    """The first five pairs ordered by batch_id, line_no."""
+    return M.preview(baseline_pairs(spark, root), order_by=("batch_id", "line_no"), n=5)
+
+
+def compare_baselines(spark: SparkSession, root: str) -> DataFrame:
+    """Rank three baseline graders on the same holdout rows.
+
+    Rows need both alcohol and volatile acidity.  Models: ``alcohol_rule``,
+    ``acidity_rule`` and ``constant_5``; ranked by weighted F1, then accuracy
+    (both descending), then name.
+    """
+    rows = samples_of_roles(spark, root, HOLDOUT_ROLES).where(
+        valid_label() & present("alcohol") & present("volatile_acidity"))
+    graded = rows.select(
+        F.col("quality").alias("label"),
+        F.array(
+            F.struct(F.lit("alcohol_rule").alias("model"), alcohol_rule().alias("prediction")),
+            F.struct(F.lit("acidity_rule").alias("model"), acidity_rule().alias("prediction")),
+            F.struct(F.lit("constant_5").alias("model"), constant_grade(5).alias("prediction")),
+        ).alias("graded"))
+    pairs = graded.select("label", F.inline("graded"))
+    scores = M.quality_metrics(M.confusion(pairs, by=["model"]), by=["model"])
+    return M.rank_models(scores, key="model")
+
+
+# Oracle SQL (DuckDB, tables registered as views under their names): the same
+# reports written as plain SQL, used by the tests to check the Spark plans.
+
+BASELINE_PAIRS_SQL = """
+pairs AS (
+  SELECT s.sample_id, s.batch_id, s.line_no, s.measured_at, s.alcohol, s.volatile_acidity,
+         s.sulphates, s.quality AS label,
+         CAST(LEAST(8, GREATEST(3, FLOOR(s.alcohol) - 5)) AS INTEGER) AS prediction
+  FROM lab_samples s JOIN lab_batches b ON s.batch_id = b.batch_id
+  WHERE lower(trim(b.role)) IN ('validation', 'test')
+    AND s.quality BETWEEN 0 AND 10 AND s.alcohol IS NOT NULL AND NOT isnan(s.alcohol))"""
+
+CELLS_SQL = BASELINE_PAIRS_SQL + """,
+cells AS (SELECT label, prediction, COUNT(*) AS n FROM pairs GROUP BY label, prediction)"""
+
+_CLASS_STATS_SQL = """,
+sides AS (
+  SELECT label AS grade, CASE WHEN label = prediction THEN n ELSE 0 END AS tp,
+         n AS support, 0 AS predicted FROM cells
+  UNION ALL SELECT prediction, 0, 0, n FROM cells),
+stats AS (
+  SELECT grade, SUM(tp) AS tp, SUM(support) AS support, SUM(predicted) AS predicted
+  FROM sides GROUP BY grade)"""
+
+_METRICS_SELECT = """
+SELECT CAST(COALESCE(SUM(support), 0) AS BIGINT) AS n,
+       SUM(tp) / SUM(support) AS accuracy,
+       2 * SUM(tp) / SUM(support + predicted) AS micro_f1,
+       SUM(2.0 * tp * support / (support + predicted)) / SUM(support) AS weighted_f1
+FROM stats"""
+
+LABEL_PAIRS_SQL = "WITH " + BASELINE_PAIRS_SQL + """
+SELECT batch_id, line_no, label, prediction FROM pairs"""
+
+CONFUSION_CELLS_SQL = "WITH " + CELLS_SQL + """
+SELECT label, prediction, CAST(n AS BIGINT) AS n FROM cells"""
+
+CONFUSION_DENSE_SQL = "WITH " + CELLS_SQL + """,
+classes AS (SELECT label AS grade FROM cells UNION SELECT prediction FROM cells)
+SELECT a.grade AS label, b.grade AS prediction, CAST(COALESCE(c.n, 0) AS BIGINT) AS n
+FROM classes a, classes b
+LEFT JOIN cells c ON c.label = a.grade AND c.prediction = b.grade"""
+
+CONFUSION_WIDE_SQL = "WITH " + CELLS_SQL + """,
+classes AS (SELECT label AS grade FROM cells UNION SELECT prediction FROM cells),
+dense AS (
+  SELECT a.grade AS label, b.grade AS prediction, CAST(COALESCE(c.n, 0) AS BIGINT) AS n
+  FROM classes a, classes b
+  LEFT JOIN cells c ON c.label = a.grade AND c.prediction = b.grade)
+SELECT label, map_from_entries(list(struct_pack(k := prediction, v := n) ORDER BY prediction))
+       AS counts, CAST(SUM(n) AS BIGINT) AS total
+FROM dense GROUP BY label"""
+
+ACCURACY_SQL = "WITH " + CELLS_SQL + _CLASS_STATS_SQL + """
+SELECT n, accuracy FROM (""" + _METRICS_SELECT + ")"
+
+MICRO_F1_SQL = "WITH " + CELLS_SQL + _CLASS_STATS_SQL + """
+SELECT n, micro_f1 FROM (""" + _METRICS_SELECT + ")"
+
+WEIGHTED_F1_SQL = "WITH " + CELLS_SQL + _CLASS_STATS_SQL + """
+SELECT n, weighted_f1 FROM (""" + _METRICS_SELECT + ")"
+
+PER_CLASS_F1_SQL = "WITH " + CELLS_SQL + _CLASS_STATS_SQL + """
+SELECT CAST(grade AS INTEGER) AS grade, CAST(support AS BIGINT) AS support,
+       CAST(predicted AS BIGINT) AS predicted, CAST(tp AS BIGINT) AS tp,
+       CASE WHEN predicted = 0 THEN NULL ELSE tp / predicted END AS precision,
+       CASE WHEN support = 0 THEN NULL ELSE tp / support END AS recall,
+       2.0 * tp / (support + predicted) AS f1
+FROM stats"""
+
+METRICS_BY_BATCH_SQL = "WITH " + BASELINE_PAIRS_SQL + """,
+cells AS (SELECT batch_id, label, prediction, COUNT(*) AS n FROM pairs
+          GROUP BY batch_id, label, prediction),
+sides AS (
+  SELECT batch_id, label AS grade, CASE WHEN label = prediction THEN n ELSE 0 END AS tp,
+         n AS support, 0 AS predicted FROM cells
+  UNION ALL SELECT batch_id, prediction, 0, 0, n FROM cells),
+stats AS (SELECT batch_id, grade, SUM(tp) AS tp, SUM(support) AS support,
+                 SUM(predicted) AS predicted FROM sides GROUP BY batch_id, grade)
+SELECT batch_id, CAST(SUM(support) AS BIGINT) AS n, SUM(tp) / SUM(support) AS accuracy,
+       2 * SUM(tp) / SUM(support + predicted) AS micro_f1,
+       SUM(2.0 * tp * support / (support + predicted)) / SUM(support) AS weighted_f1
+FROM stats GROUP BY batch_id"""
+
+METRICS_BY_MONTH_SQL = "WITH " + BASELINE_PAIRS_SQL + """,
+cells AS (SELECT CAST(date_trunc('month', timezone('UTC', measured_at)) AS DATE) AS month,
+                 label, prediction, COUNT(*) AS n FROM pairs GROUP BY ALL),
+sides AS (
+  SELECT month, label AS grade, CASE WHEN label = prediction THEN n ELSE 0 END AS tp,
+         n AS support, 0 AS predicted FROM cells
+  UNION ALL SELECT month, prediction, 0, 0, n FROM cells),
+stats AS (SELECT month, grade, SUM(tp) AS tp, SUM(support) AS support,
+                 SUM(predicted) AS predicted FROM sides GROUP BY month, grade)
+SELECT month, CAST(SUM(support) AS BIGINT) AS n, SUM(tp) / SUM(support) AS accuracy,
+       SUM(2.0 * tp * support / (support + predicted)) / SUM(support) AS weighted_f1
+FROM stats GROUP BY month"""
+
+TOP_CONFUSIONS_SQL = "WITH " + CELLS_SQL + """,
+ranked AS (
+  SELECT label, prediction, n, n / SUM(n) OVER () AS share FROM cells)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY n DESC, label, prediction) AS INTEGER) AS rank,
+       label, prediction, CAST(n AS BIGINT) AS n, share
+FROM ranked WHERE label <> prediction
+ORDER BY n DESC, label, prediction LIMIT 10"""
+
+MISCLASSIFIED_ROWS_SQL = "WITH " + BASELINE_PAIRS_SQL + """
+SELECT sample_id, batch_id, line_no, label, prediction, alcohol, volatile_acidity, sulphates
+FROM pairs WHERE label <> prediction"""
+
+PREDICTION_PREVIEW_SQL = "WITH " + BASELINE_PAIRS_SQL + """
+SELECT batch_id, line_no, label, prediction FROM pairs ORDER BY batch_id, line_no LIMIT 5"""
+
+COMPARE_BASELINES_SQL = """
+WITH rows AS (
+  SELECT s.quality AS label, s.alcohol, s.volatile_acidity
+  FROM lab_samples s JOIN lab_batches b ON s.batch_id = b.batch_id
+  WHERE lower(trim(b.role)) IN ('validation', 'test') AND s.quality BETWEEN 0 AND 10
+    AND s.alcohol IS NOT NULL AND NOT isnan(s.alcohol)
+    AND s.volatile_acidity IS NOT NULL AND NOT isnan(s.volatile_acidity)),
+pairs AS (
+  SELECT 'alcohol_rule' AS model, label,
+         CAST(LEAST(8, GREATEST(3, FLOOR(alcohol) - 5)) AS INTEGER) AS prediction FROM rows
+  UNION ALL
+  SELECT 'acidity_rule', label,
+         CASE WHEN volatile_acidity < 0.4 THEN 6 WHEN volatile_acidity < 0.7 THEN 5 ELSE 4 END
+  FROM rows
+  UNION ALL SELECT 'constant_5', label, 5 FROM rows),
+cells AS (SELECT model, label, prediction, COUNT(*) AS n FROM pairs GROUP BY ALL),
+sides AS (
+  SELECT model, label AS grade, CASE WHEN label = prediction THEN n ELSE 0 END AS tp,
+         n AS support, 0 AS predicted FROM cells
+  UNION ALL SELECT model, prediction, 0, 0, n FROM cells),
+stats AS (SELECT model, grade, SUM(tp) AS tp, SUM(support) AS support,
+                 SUM(predicted) AS predicted FROM sides GROUP BY model, grade),
+scores AS (
+  SELECT model, CAST(SUM(support) AS BIGINT) AS n, SUM(tp) / SUM(support) AS accuracy,
+         2 * SUM(tp) / SUM(support + predicted) AS micro_f1,
+         SUM(2.0 * tp * support / (support + predicted)) / SUM(support) AS weighted_f1
+  FROM stats GROUP BY model)
+SELECT model, n, accuracy, micro_f1, weighted_f1,
+       CAST(ROW_NUMBER() OVER (ORDER BY weighted_f1 DESC, accuracy DESC, model) AS INTEGER)
+       AS rank
+FROM scores"""
