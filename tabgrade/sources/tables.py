@@ -41,3 +41,20 @@ def samples_of_roles(spark: SparkSession, root: str, roles: Iterable[str]) -> Da
     samples = read_table(spark, root, "lab_samples")
     batches = read_table(spark, root, "lab_batches")
     return in_roles(samples, batches, roles)
+
+
+def write_table(df: DataFrame, path: str, partition_by: Iterable[str] = (),
+                replace_partitions: bool = False) -> None:
+    """Write ``df`` as Parquet at ``path``, replacing what is there.
+
+    With ``replace_partitions`` only the partitions present in ``df`` are
+    replaced (dynamic partition overwrite), so rewriting one batch leaves the
+    others untouched.
+    """
+    writer = df.write.mode("overwrite")
+    cols = list(partition_by)
+    if cols:
+        writer = writer.partitionBy(*cols)
+    if replace_partitions:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path)
