@@ -8,7 +8,7 @@ from landing in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabgrade.functions.columns import is_blank, normalized_role
@@ -82,17 +82,17 @@ def duplicate_rows(samples: DataFrame) -> DataFrame:
     """Per batch: rows, distinct rows (all columns; null = null, NaN = NaN), repeats, distinct samples.
 
     Whole-row distinctness is a grouping over every column, partially
-    aggregated before the shuffle, then summed per batch.
+    aggregated before the shuffle; the per-batch figures, distinct sample
+    numbers included, come from those groups in a second, small aggregation.
     """
     whole = samples.groupBy(*samples.columns).agg(F.count(F.lit(1)).alias("copies"))
-    per_batch = whole.groupBy("batch_id").agg(
-        F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
-    samples_per_batch = (samples.select("batch_id", "sample_id").distinct()
-                         .groupBy("batch_id").agg(F.count(F.lit(1)).alias("distinct_samples")))
-    return per_batch.join(samples_per_batch, "batch_id").select(
-        "batch_id", F.col("rows").cast("bigint").alias("rows"), "distinct_rows",
-        (F.col("rows") - F.col("distinct_rows")).cast("bigint").alias("repeated"),
-        "distinct_samples")
+    return whole.groupBy("batch_id").agg(
+        F.sum("copies").cast("bigint").alias("rows"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+        F.count_distinct("sample_id").alias("distinct_samples"),
+    ).select("batch_id", "rows", "distinct_rows",
+             (F.col("rows") - F.col("distinct_rows")).cast("bigint").alias("repeated"),
+             "distinct_samples")
 
 
 def latest_per_sample(samples: DataFrame) -> DataFrame:
@@ -114,22 +114,21 @@ def latest_per_sample(samples: DataFrame) -> DataFrame:
         F.col("c.alcohol").alias("alcohol"), "n_rows")
 
 
-def train_holdout_overlap(train: DataFrame, holdout: DataFrame) -> DataFrame:
-    """Sample numbers present in both training and holdout rows.
+def train_holdout_overlap(rows: DataFrame, train: Column, holdout: Column) -> DataFrame:
+    """Sample numbers with rows on both sides of a train/holdout split.
 
-    ``identical`` is true when some training row and some holdout row of the
-    sample agree on all eleven measurements (null equal to null).  Both sides
-    are reduced to distinct measurement tuples per sample before the join.
+    ``train`` and ``holdout`` are conditions on ``rows``.  ``identical`` is
+    true when some training row and some holdout row of the sample agree on
+    all eleven measurements (null equal to null).  One scan: rows are grouped
+    by sample and measurement tuple with a count per side, then per sample.
     """
-    train_counts = train.groupBy("sample_id").agg(F.count(F.lit(1)).alias("train_rows"))
-    hold_counts = holdout.groupBy("sample_id").agg(F.count(F.lit(1)).alias("holdout_rows"))
-    key = ["sample_id", *MEASUREMENTS]
-    t = train.select(*key).distinct()
-    h = holdout.select(*key).distinct()
-    cond = [t["sample_id"] == h["sample_id"]] + [t[m].eqNullSafe(h[m]) for m in MEASUREMENTS]
-    same = t.join(h, cond, "left_semi").select("sample_id").distinct().withColumn(
-        "identical", F.lit(True))
-    return (train_counts.join(hold_counts, "sample_id")
-            .join(same, "sample_id", "left")
-            .select("sample_id", "train_rows", "holdout_rows",
-                    F.coalesce("identical", F.lit(False)).alias("identical")))
+    tagged = rows.where(train | holdout).select(
+        "sample_id", *MEASUREMENTS,
+        train.cast("int").alias("is_train"), holdout.cast("int").alias("is_holdout"))
+    per_tuple = tagged.groupBy("sample_id", *MEASUREMENTS).agg(
+        F.sum("is_train").alias("t"), F.sum("is_holdout").alias("h"))
+    per_sample = per_tuple.groupBy("sample_id").agg(
+        F.sum("t").cast("bigint").alias("train_rows"),
+        F.sum("h").cast("bigint").alias("holdout_rows"),
+        F.bool_or((F.col("t") > 0) & (F.col("h") > 0)).alias("identical"))
+    return per_sample.where((F.col("train_rows") > 0) & (F.col("holdout_rows") > 0))

@@ -36,17 +36,22 @@ def confusion(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def class_stats(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per class occurring as label or prediction: ``(*by, grade, support, predicted, tp)``."""
+    """Per class occurring as label or prediction: ``(*by, grade, support, predicted, tp)``.
+
+    Each cell contributes to its label's support and its prediction's count
+    in one pass (an ``inline`` of two entries per cell), so the cells are
+    computed once.
+    """
     keys = _cols(by)
-    as_label = cells.select(
-        *keys, F.col("label").alias("grade"), F.col("n").alias("support"),
-        F.lit(0).cast("bigint").alias("predicted"),
-        F.when(F.col("label") == F.col("prediction"), F.col("n"))
-        .otherwise(F.lit(0)).cast("bigint").alias("tp"))
-    as_prediction = cells.select(
-        *keys, F.col("prediction").alias("grade"), F.lit(0).cast("bigint").alias("support"),
-        F.col("n").alias("predicted"), F.lit(0).cast("bigint").alias("tp"))
-    return (as_label.unionByName(as_prediction)
+    zero = F.lit(0).cast("bigint")
+    sides = F.array(
+        F.struct(F.col("label").alias("grade"), F.col("n").alias("support"),
+                 zero.alias("predicted"),
+                 F.when(F.col("label") == F.col("prediction"), F.col("n"))
+                 .otherwise(zero).alias("tp")),
+        F.struct(F.col("prediction").alias("grade"), zero.alias("support"),
+                 F.col("n").alias("predicted"), zero.alias("tp")))
+    return (cells.select(*keys, F.inline(sides))
             .groupBy(*keys, "grade")
             .agg(F.sum("support").alias("support"), F.sum("predicted").alias("predicted"),
                  F.sum("tp").alias("tp")))
@@ -83,29 +88,30 @@ def per_class_f1(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
                    F.lit(0.0)).alias("f1"))
 
 
-def _class_axes(cells: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Every (label, prediction) pair over the sorted classes seen in the cells, per group.
+def confusion_dense(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The full square matrix over every grade seen, zeros included: ``(*by, label, prediction, n)``.
 
-    The classes of a group are the grades seen as label or prediction; their
-    number is bounded by the grade domain, so the square is small however many
-    rows were scored.
+    A group's cells (at most K² of them, K being the grades seen) are gathered
+    into one array; the sorted classes and the square are built from it with
+    higher-order functions, so the cells are computed once and nothing is
+    joined.
     """
     keys = _cols(by)
-    classes = (cells.select(*keys, F.explode(F.array("label", "prediction")).alias("grade"))
-               .groupBy(*keys).agg(F.array_sort(F.collect_set("grade")).alias("classes")))
-    return (classes
-            .select(*keys, F.explode("classes").alias("label"), "classes")
-            .select(*keys, "label", F.explode("classes").alias("prediction")))
-
-
-def confusion_dense(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The full square matrix over every grade seen, zeros included: ``(*by, label, prediction, n)``."""
-    keys = _cols(by)
-    axes = _class_axes(cells, by)
-    return (axes.join(cells, [*keys, "label", "prediction"], "left")
-            .select(*keys, F.col("label").cast("int").alias("label"),
-                    F.col("prediction").cast("int").alias("prediction"),
-                    F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n")))
+    grouped = cells.groupBy(*keys).agg(
+        F.collect_list(F.struct("label", "prediction", "n")).alias("cells"))
+    classes = F.array_sort(F.array_distinct(F.flatten(F.transform(
+        "cells", lambda c: F.array(c["label"], c["prediction"])))))
+
+    def count(label, prediction):
+        hits = F.filter("cells", lambda c: (c["label"] == label) & (c["prediction"] == prediction))
+        return F.aggregate(hits, F.lit(0).cast("bigint"), lambda acc, c: acc + c["n"])
+
+    square = F.flatten(F.transform(classes, lambda lab: F.transform(
+        classes, lambda pred: F.struct(lab.alias("label"), pred.alias("prediction"),
+                                       count(lab, pred).alias("n")))))
+    return grouped.select(*keys, F.inline(square)).select(
+        *keys, F.col("label").cast("int").alias("label"),
+        F.col("prediction").cast("int").alias("prediction"), F.col("n").cast("bigint").alias("n"))
 
 
 def confusion_wide(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabgrade.functions.columns import present
@@ -46,20 +46,24 @@ def mean_and_spread(values: DataFrame, by: Sequence[str]) -> DataFrame:
                                               F.stddev_samp(ok).alias("stddev"))
 
 
-def drift(reference: DataFrame, current: DataFrame,
+def drift(rows: DataFrame, reference: Column, current: Column,
           features: Sequence[str] = MEASUREMENTS) -> DataFrame:
-    """Each measurement's mean and spread in ``current`` against ``reference``.
+    """Each measurement's mean and spread on ``current`` rows against ``reference`` rows.
 
-    shift = (current mean − reference mean) / reference stddev, null when that
-    stddev is zero or unknown.  Both sides are reduced to one row per feature
-    before they meet.
+    ``reference`` and ``current`` are conditions on ``rows``; one scan feeds
+    both sides.  shift = (current mean − reference mean) / reference stddev,
+    null when that stddev is zero or unknown.
     """
-    ref = mean_and_spread(long_values(reference, features), []).select(
-        "feature", F.col("mean").alias("train_mean"), F.col("stddev").alias("train_stddev"))
-    cur = mean_and_spread(long_values(current, features), []).select(
-        "feature", F.col("mean").alias("score_mean"), F.col("stddev").alias("score_stddev"))
-    names = reference.sparkSession.createDataFrame([(f,) for f in features], "feature string")
-    out = names.join(ref, "feature", "left").join(cur, "feature", "left")
+    side = F.when(reference, F.lit("train")).when(current, F.lit("score"))
+    tagged = rows.select(side.alias("side"), *features).where(F.col("side").isNotNull())
+    stats = mean_and_spread(long_values(tagged, features, ids=["side"]), ["side"])
+    per_feature = stats.groupBy("feature").agg(
+        F.max(F.when(F.col("side") == "train", F.col("mean"))).alias("train_mean"),
+        F.max(F.when(F.col("side") == "train", F.col("stddev"))).alias("train_stddev"),
+        F.max(F.when(F.col("side") == "score", F.col("mean"))).alias("score_mean"),
+        F.max(F.when(F.col("side") == "score", F.col("stddev"))).alias("score_stddev"))
+    names = rows.sparkSession.createDataFrame([(f,) for f in features], "feature string")
+    out = names.join(per_feature, "feature", "left")
     shift = F.when(F.col("train_stddev") != 0,
                    (F.col("score_mean") - F.col("train_mean")) / F.col("train_stddev"))
     return out.select("feature", "train_mean", "train_stddev", "score_mean", "score_stddev",

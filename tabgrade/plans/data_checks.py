@@ -37,9 +37,9 @@ def class_distribution(spark: SparkSession, root: str) -> DataFrame:
 
 def feature_drift(spark: SparkSession, root: str) -> DataFrame:
     """Mean and spread of each measurement in score batches against training batches."""
-    train = samples_of_roles(spark, root, [TRAIN])
-    score = samples_of_roles(spark, root, [SCORE])
-    return P.drift(train, score)
+    rows = with_role(read_table(spark, root, "lab_samples"), read_table(spark, root, "lab_batches"),
+                     how="inner")
+    return P.drift(rows, F.col("role") == TRAIN, F.col("role") == SCORE)
 
 
 def approx_feature_quantiles(spark: SparkSession, root: str) -> DataFrame:
@@ -99,8 +99,10 @@ def latest_measurement_per_sample(spark: SparkSession, root: str) -> DataFrame:
 
 def train_holdout_overlap(spark: SparkSession, root: str) -> DataFrame:
     """Sample numbers with rows in both training and holdout batches."""
-    return B.train_holdout_overlap(samples_of_roles(spark, root, [TRAIN]),
-                                   samples_of_roles(spark, root, HOLDOUT_ROLES))
+    rows = with_role(read_table(spark, root, "lab_samples"), read_table(spark, root, "lab_batches"),
+                     how="inner")
+    return B.train_holdout_overlap(rows, F.col("role") == TRAIN,
+                                   F.col("role").isin(*HOLDOUT_ROLES))
 
 
 def assemble_features(spark: SparkSession, root: str) -> DataFrame:

@@ -42,7 +42,7 @@ def batch_file_lines(lines: DataFrame) -> DataFrame:
     its line number.  Missing numbers are generated in chunks spread over
     tasks, so a very large batch does not fall to one task.
     """
-    present = lines.select("batch_id", "line_no", "line").dropDuplicates(["batch_id", "line_no"])
+    present = lines.select("batch_id", "line_no", "line").distinct()
     last = present.groupBy("batch_id").agg(F.max("line_no").alias("last"))
     chunks = last.select("batch_id", "last", F.explode(
         F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("last") - 1) / _SLOT_CHUNK)))

@@ -25,8 +25,7 @@ def header_fields(lines: DataFrame) -> DataFrame:
     (a header delivered twice is identical and counts once).  ``collides`` is
     true when another position of the batch has the same normalised name.
     """
-    header = (lines.where(F.col("line_no") == 1).select("batch_id", "line", "sep")
-              .dropDuplicates(["batch_id"]))
+    header = lines.where(F.col("line_no") == 1).select("batch_id", "line", "sep").distinct()
     fields = header.select("batch_id", F.posexplode(split_fields("line", F.col("sep")))
                            .alias("pos", "raw"))
     named = fields.select("batch_id", (F.col("pos") + 1).cast("int").alias("position"),
