@@ -60,26 +60,39 @@ def report_left_out(rows: DataFrame, what: str) -> dict[str, int]:
     return counts
 
 
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Spread rows over at least the session's default parallelism.
+
+    MLlib runs one task per partition in every iteration; a training set that
+    arrives in a few large splits would otherwise use a few cores for every
+    one of a hundred iterations.
+    """
+    target = partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def fit_models(train: DataFrame, configs: dict[str, MD.ModelConfig], keys: Sequence[str],
-               store: str, spec: FT.FeatureSpec = FT.FeatureSpec()) -> dict[str, float]:
+               store: str, spec: FT.FeatureSpec = FT.FeatureSpec()) -> dict[str, MD.FittedModel]:
     """Fit each key's configuration on prepared training rows and save it in ``store``.
 
-    The training rows are persisted for the duration of the fits (MLlib makes
-    several passes) and released afterwards.  Fails before fitting when no
-    usable training row exists.  Returns fit seconds per key.
+    The training rows are spread over the cluster and persisted for the
+    duration of the fits (MLlib makes many passes), then released.  Fails
+    before fitting when no usable training row exists.
     """
-    train = train.select(*spec.features, spec.label).persist(StorageLevel.MEMORY_AND_DISK)
+    train = spread(train.select(*spec.features, spec.label)).persist(
+        StorageLevel.MEMORY_AND_DISK)
     try:
         bounds = train.agg(F.count(F.lit(1)).alias("n"), F.min(spec.label).alias("lo"),
                            F.max(spec.label).alias("hi")).first()
         if bounds["n"] == 0:
             raise ValueError("no usable training rows: every row lacks a measurement or label")
-        seconds = {}
+        fitted = {}
         for key in keys:
-            fitted = MD.fit(train, configs[key], spec, (bounds["lo"], bounds["hi"]))
-            ST.save_model(fitted.model, store, key)
-            seconds[key] = fitted.fit_seconds
-        return seconds
+            fitted[key] = MD.fit(train, configs[key], spec, (bounds["lo"], bounds["hi"]))
+            ST.save_model(fitted[key].model, store, key)
+        return fitted
     finally:
         train.unpersist()
 
@@ -100,8 +113,8 @@ def model_store(spark: SparkSession, root: str, keys: Sequence[str] = MODEL_KEYS
         if todo:
             configs = MD.configs_from_table(read_table(spark, root, "model_specs"))
             train = labelled(samples_of_roles(spark, root, [TRAIN]))
-            for key, secs in fit_models(train, configs, todo, store).items():
-                _TRAINED[(store, key)] = secs
+            for key, fitted in fit_models(train, configs, todo, store).items():
+                _TRAINED[(store, key)] = fitted.fit_seconds
     return store
 
 
@@ -118,32 +131,31 @@ def train_and_compare(samples: DataFrame, batches: DataFrame, specs: DataFrame,
 
     Returns one row per key: n, accuracy, micro_f1, weighted_f1, fit_seconds
     and rank (by weighted F1, then accuracy, descending; then key).  The
-    metrics are computed from each saved model's own predictions.
+    metrics come from the fitted models, which are exactly the saved ones.
     """
-    seconds = train_models(samples, batches, specs, store, train_roles, keys)
-    return compare_saved(samples, batches, store, seconds, valid_roles)
+    fitted = train_models(samples, batches, specs, store, train_roles, keys)
+    return compare_fitted(samples, batches, fitted, valid_roles)
 
 
 def train_models(samples: DataFrame, batches: DataFrame, specs: DataFrame, store: str,
                  train_roles: Sequence[str] = (TRAIN,), keys: Sequence[str] | None = None
-                 ) -> dict[str, float]:
+                 ) -> dict[str, MD.FittedModel]:
     """Fit and save the configurations of ``specs`` on the rows of the training roles,
-    reporting rows left out; returns fit seconds per key."""
+    reporting rows left out."""
     configs = MD.configs_from_table(specs)
     train_all = in_roles(samples, batches, train_roles)
     report_left_out(train_all, "training rows")
     return fit_models(labelled(train_all), configs, list(keys or configs), store)
 
 
-def compare_saved(samples: DataFrame, batches: DataFrame, store: str,
-                  seconds: dict[str, float], valid_roles: Sequence[str] = (VALIDATION,)
-                  ) -> DataFrame:
-    """Rank the saved models of ``seconds`` on labelled rows of the validation roles."""
+def compare_fitted(samples: DataFrame, batches: DataFrame, fitted: dict[str, MD.FittedModel],
+                   valid_roles: Sequence[str] = (VALIDATION,)) -> DataFrame:
+    """Rank fitted models on labelled rows of the validation roles, all scored in one pass."""
     valid = labelled(in_roles(samples, batches, valid_roles))
-    models = {k: ST.load_model(store, k)[1] for k in seconds}
-    scores = evaluate_models(models, valid)
+    scores = evaluate_models({k: f.model for k, f in fitted.items()}, valid)
     timings = samples.sparkSession.createDataFrame(
-        [(k, float(v)) for k, v in seconds.items()], "model_key string, fit_seconds double")
+        [(k, float(f.fit_seconds)) for k, f in fitted.items()],
+        "model_key string, fit_seconds double")
     ranked = M.rank_models(scores.join(timings, "model_key"), key="model_key")
     return ranked.select("model_key", "n", "accuracy", "micro_f1", "weighted_f1",
                          "fit_seconds", "rank")
@@ -234,8 +246,7 @@ def model_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     store = work_folder(spark, "model_store")
     configs = MD.configs_from_table(read_table(spark, root, "model_specs"))
     train = labelled(samples_of_roles(spark, root, [TRAIN]))
-    fitted = MD.fit(train, configs[DEFAULT_MODEL_KEY])
-    ST.save_model(fitted.model, store, DEFAULT_MODEL_KEY)
+    fitted = fit_models(train, configs, [DEFAULT_MODEL_KEY], store)[DEFAULT_MODEL_KEY]
     _, reloaded = ST.load_model(store, DEFAULT_MODEL_KEY)
     rows = labelled(samples_of_roles(spark, root, [VALIDATION]))
     both = MD.score(fitted.model, rows, keep=[*ROW_KEYS, *MEASUREMENTS], prediction="before")
@@ -249,10 +260,10 @@ def train_and_compare_job(spark: SparkSession, root: str) -> DataFrame:
     samples = read_table(spark, root, "lab_samples")
     batches = read_table(spark, root, "lab_batches")
     with _LOCK:
-        seconds = train_models(samples, batches, read_table(spark, root, "model_specs"), store)
-        for key, secs in seconds.items():
-            _TRAINED[(store, key)] = secs
-    return compare_saved(samples, batches, store, seconds)
+        fitted = train_models(samples, batches, read_table(spark, root, "model_specs"), store)
+        for key, model in fitted.items():
+            _TRAINED[(store, key)] = model.fit_seconds
+    return compare_fitted(samples, batches, fitted)
 
 
 def fit_time_benchmark(spark: SparkSession, root: str) -> DataFrame:
@@ -262,9 +273,9 @@ def fit_time_benchmark(spark: SparkSession, root: str) -> DataFrame:
     configs = MD.configs_from_table(specs)
     train = labelled(samples_of_roles(spark, root, [TRAIN]))
     n_train = train.count()
-    seconds = fit_models(train, configs, list(configs), store)
+    fitted = fit_models(train, configs, list(configs), store)
     return spark.createDataFrame(
-        [(k, configs[k].family, n_train, float(s)) for k, s in seconds.items()],
+        [(k, configs[k].family, n_train, float(f.fit_seconds)) for k, f in fitted.items()],
         "model_key string, family string, n_train bigint, fit_seconds double")
 
 
