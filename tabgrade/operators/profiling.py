@@ -46,15 +46,15 @@ def mean_and_spread(values: DataFrame, by: Sequence[str]) -> DataFrame:
                                               F.stddev_samp(ok).alias("stddev"))
 
 
-def drift(rows: DataFrame, reference: Column, current: Column,
+def drift(rows: DataFrame, baseline: Column, current: Column,
           features: Sequence[str] = MEASUREMENTS) -> DataFrame:
-    """Each measurement's mean and spread on ``current`` rows against ``reference`` rows.
+    """Each measurement's mean and spread on ``current`` rows against ``baseline`` rows.
 
-    ``reference`` and ``current`` are conditions on ``rows``; one scan feeds
-    both sides.  shift = (current mean − reference mean) / reference stddev,
+    ``baseline`` and ``current`` are conditions on ``rows``; one scan feeds
+    both sides.  shift = (current mean − baseline mean) / baseline stddev,
     null when that stddev is zero or unknown.
     """
-    side = F.when(reference, F.lit("train")).when(current, F.lit("score"))
+    side = F.when(baseline, F.lit("train")).when(current, F.lit("score"))
     tagged = rows.select(side.alias("side"), *features).where(F.col("side").isNotNull())
     stats = mean_and_spread(long_values(tagged, features, ids=["side"]), ["side"])
     per_feature = stats.groupBy("feature").agg(

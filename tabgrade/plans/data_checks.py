@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabgrade.functions.columns import normalized_role, present, to_grade, valid_label
+from tabgrade.functions.columns import all_present, present, to_grade, valid_label
 from tabgrade.operators import batches as B
 from tabgrade.operators import features as FT
 from tabgrade.operators import profiling as P
@@ -129,6 +129,18 @@ def validate_labels(spark: SparkSession, root: str) -> DataFrame:
                                  keep=("sample_id", "batch_id", "line_no"))
 
 
+def training_rows_left_out(spark: SparkSession, root: str) -> DataFrame:
+    """Per training batch: rows, rows left out for a missing measurement, rows left out for
+    an unusable grade (null, negative or above 10), and the usable rows that remain."""
+    rows = samples_of_roles(spark, root, [TRAIN])
+    features_ok = all_present(MEASUREMENTS)
+    return rows.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(~features_ok).alias("missing_measurement"),
+        F.count_if(features_ok & ~valid_label()).alias("unusable_grade"),
+        F.count_if(features_ok & valid_label()).alias("usable_rows"))
+
+
 def regression_to_grade(spark: SparkSession, root: str) -> DataFrame:
     """Round a real-valued score (alcohol − 5 as a stand-in) to a grade within 3..8."""
     raw = F.when(present("alcohol"), F.col("alcohol") - 5.0)
@@ -244,6 +256,14 @@ SELECT sample_id, batch_id, line_no, quality,
             ELSE 'out_of_range' END AS reason
 FROM r WHERE role = 'train' AND (quality IS NULL OR quality < 0 OR quality > 10)"""
 
+TRAINING_ROWS_LEFT_OUT_SQL = _ROLE_ROWS + f"""
+SELECT batch_id, COUNT(*) AS rows,
+       COUNT(*) FILTER (WHERE NOT ({_PRESENT})) AS missing_measurement,
+       COUNT(*) FILTER (WHERE ({_PRESENT}) AND NOT COALESCE(quality BETWEEN 0 AND 10, FALSE))
+         AS unusable_grade,
+       COUNT(*) FILTER (WHERE ({_PRESENT}) AND quality BETWEEN 0 AND 10) AS usable_rows
+FROM r WHERE role = 'train' GROUP BY batch_id"""
+
 REGRESSION_TO_GRADE_SQL = """
 WITH r AS (SELECT batch_id, line_no,
                   CASE WHEN alcohol IS NOT NULL AND NOT isnan(alcohol) THEN alcohol - 5 END

@@ -346,3 +346,12 @@ def prediction_shift(spark: SparkSession, root: str) -> DataFrame:
         F.col("grade").cast("int").alias("grade"),
         F.coalesce("train_share", F.lit(0.0)).alias("train_share"),
         F.coalesce("predicted_share", F.lit(0.0)).alias("predicted_share"))
+
+
+def per_class_f1_by_model(spark: SparkSession, root: str) -> DataFrame:
+    """Per saved model and grade on the validation batches: support, predicted, tp,
+    precision, recall and F1, to see which grades each model gets wrong."""
+    rows = labelled(samples_of_roles(spark, root, [VALIDATION]))
+    pairs = model_pairs(_models(spark, root, MODEL_KEYS), rows).withColumnRenamed(
+        "quality", "label")
+    return M.per_class_f1(M.confusion(pairs, by=["model_key"]), by=["model_key"])

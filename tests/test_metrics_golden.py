@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tabgrade.functions.columns import to_grade
 from tabgrade.operators import metrics as M
 
-# Confusion cells (label, prediction, n) with their accuracy and weighted F1,
-# published with the four models of the original training log.
+# Confusion cells (label, prediction, n) with their known accuracy and
+# weighted F1, to six places.
 GOLDEN = [
     ([(3, 4, 1), (4, 5, 2), (5, 5, 62), (5, 6, 4), (6, 6, 65), (7, 6, 4), (7, 7, 18), (8, 6, 1),
       (8, 7, 3)], 0.906250, 0.888524),

@@ -170,3 +170,16 @@ def test_save_model_describes_what_was_saved(spark, mid_dir):
 def test_model_jobs_run_on_odd_tables(spark, odd_dir):
     for job in (J.score_rows, J.score_unlabelled, J.evaluate_all_models, J.prediction_shift):
         job(spark, odd_dir).count()
+
+
+def test_per_class_f1_by_model_agrees_with_totals(spark, mid_dir):
+    per = J.per_class_f1_by_model(spark, mid_dir)
+    totals = {r.model_key: (r.support, r.predicted, r.tp) for r in per.groupBy("model_key").agg(
+        F.sum("support").alias("support"), F.sum("predicted").alias("predicted"),
+        F.sum("tp").alias("tp")).collect()}
+    scores = {r.model_key: r for r in J.evaluate_all_models(spark, mid_dir).collect()}
+    valid = J.labelled(samples_of_roles(spark, mid_dir, ["validation"])).count()
+    for key, (support, predicted, tp) in totals.items():
+        assert support == predicted == valid
+        assert tp / valid == pytest.approx(J.evaluate_holdout(spark, mid_dir, key).first().accuracy)
+    assert set(totals) == set(scores)
