@@ -83,3 +83,23 @@ def test_ingest_stream_holds_lines_until_header(spark, mid_dir):
     con = duck(mid_dir)
     assert_same_rows(rows_of_spark(typed), rows_of_duck(con, DJ.INGEST_DELIMITED_BATCHES_SQL))
     assert_same_rows(rows_of_spark(quarantine), rows_of_duck(con, DJ.QUARANTINE_BAD_LINES_SQL))
+
+
+def test_scoring_on_arrival_equals_batch_scoring(spark, mid_dir):
+    from tabgrade.operators import models as MD
+    from tabgrade.operators import store as ST
+    from tabgrade.plans import model_jobs as J
+
+    samples = read_table(spark, mid_dir, "lab_samples")
+    batches = read_table(spark, mid_dir, "lab_batches")
+    _, model = ST.load_model(J.model_store(spark, mid_dir, ["dst"]), "dst")
+    src, first, second = _deliver_in_two_parts(samples)
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    first.repartition(3).write.parquet(f"{src}/delivery1")
+    SJ.score_arrivals(spark, f"{src}/*", samples.schema, batches, model, out, 2)
+    second.repartition(3).write.parquet(f"{src}/delivery2")
+    streamed = SJ.score_arrivals(spark, f"{src}/*", samples.schema, batches, model, out, 2)
+    batch = MD.score(model, J.usable(J.samples_of_roles(spark, mid_dir, ["score"])),
+                     keep=["batch_id", "line_no", "sample_id", "received_at"]).distinct()
+    assert streamed.count() == batch.count()
+    assert streamed.exceptAll(batch).count() == 0
