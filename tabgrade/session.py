@@ -27,6 +27,10 @@ def build_session(master: str | None = None, app_name: str = "tabgrade",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # Shuffle partitions are sized by adaptive execution towards this many
+        # bytes each; set spark.sql.shuffle.partitions high (e.g. a few per core)
+        # on a large cluster and let it coalesce.
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",

@@ -16,6 +16,7 @@ large file is still read by many tasks.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -142,3 +143,46 @@ def read_delimited(spark: SparkSession, folder: str, seps: DataFrame,
         return spark.createDataFrame(
             [], "batch_id bigint, line_no bigint, n_fields int, fields array<string>")
     return scan_fields(numbered, seps)
+
+
+def read_csv(spark: SparkSession, path: str | Sequence[str], sep: str = ";",
+             schema: str | None = None) -> DataFrame:
+    """Read headed delimited files with Spark's CSV reader and clean their column names.
+
+    ``path`` may be any file-system URI (``file://``, ``hdfs://``, ``s3a://``)
+    or a list of them.  Types are inferred unless ``schema`` (a DDL string in
+    header-name order) is given.  Column names are normalised as in
+    :func:`normalize_columns`, so quoted or upper-case headers bind by name.
+    """
+    reader = spark.read.option("header", True).option("sep", sep)
+    if schema is None:
+        reader = reader.option("inferSchema", True)
+    else:
+        reader = reader.schema(schema)
+    return normalize_columns(reader.csv(path))
+
+
+def clean_name(raw: str) -> str:
+    """Normalise one header name: trim, drop surrounding double quotes, trim, lower-case,
+    and turn runs of inner blanks into one underscore."""
+    return re.sub(r"\s+", "_", raw.strip().strip('"').strip().lower())
+
+
+def normalize_columns(df: DataFrame) -> DataFrame:
+    """Rename every column to its clean name; two columns with the same clean name are an
+    error naming them."""
+    names = [clean_name(c) for c in df.columns]
+    seen: dict[str, str] = {}
+    for raw, name in zip(df.columns, names):
+        if name in seen:
+            raise ValueError(f"columns {seen[name]!r} and {raw!r} both normalise to {name!r}")
+        seen[name] = raw
+    return df.toDF(*names)
+
+
+def describe_schema(df: DataFrame) -> DataFrame:
+    """The table's schema as rows: position (from 1), name, type, nullable."""
+    rows = [(i + 1, f.name, f.dataType.simpleString(), f.nullable)
+            for i, f in enumerate(df.schema.fields)]
+    return df.sparkSession.createDataFrame(
+        rows, "position int, name string, type string, nullable boolean")
