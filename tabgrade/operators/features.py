@@ -97,3 +97,29 @@ def invalid_label_rows(df: DataFrame, label: str = LABEL, keep: Sequence[str] =
 def training_rows(df: DataFrame, spec: FeatureSpec = FeatureSpec()) -> DataFrame:
     """Rows a model can learn from: all features present and a label in 0..10."""
     return df.where(all_present(spec.features) & valid_label(spec.label))
+
+
+class InvalidTrainingRows(ValueError):
+    """Raised when training rows have missing features or unusable labels and skipping
+    them was not asked for."""
+
+
+def prepare_training(rows: DataFrame, spec: FeatureSpec = FeatureSpec(),
+                     skip_invalid: bool = True) -> tuple[DataFrame, dict[str, int]]:
+    """Training rows ready for fitting, and the counts of rows that are not.
+
+    Rows with a null or NaN feature, or a label that is null, negative or above
+    the highest grade, are left out when ``skip_invalid`` is true and reported
+    in the counts; otherwise any such row is an error, raised before fitting.
+    """
+    counts = rows.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(~all_present(spec.features)).alias("invalid_features"),
+        F.count_if(all_present(spec.features) & ~valid_label(spec.label))
+        .alias("invalid_labels")).first().asDict()
+    bad = counts["invalid_features"] + counts["invalid_labels"]
+    if bad and not skip_invalid:
+        raise InvalidTrainingRows(
+            f"{counts['invalid_features']} rows lack a feature and {counts['invalid_labels']} "
+            "have an unusable label; pass skip_invalid=True to leave them out")
+    return training_rows(rows, spec), counts

@@ -48,16 +48,14 @@ def labelled(rows: DataFrame) -> DataFrame:
     return rows.where(all_present(MEASUREMENTS) & valid_label())
 
 
-def report_left_out(rows: DataFrame, what: str) -> dict[str, int]:
-    """Count (and log) rows left out for missing measurements or unusable labels."""
-    counts = rows.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(~all_present(MEASUREMENTS)).alias("invalid_features"),
-        F.count_if(all_present(MEASUREMENTS) & ~valid_label()).alias("invalid_labels"),
-    ).first().asDict()
+def report_left_out(rows: DataFrame, what: str, skip_invalid: bool = True
+                    ) -> tuple[DataFrame, dict[str, int]]:
+    """Prepare training rows, logging how many are left out for missing measurements or
+    unusable labels (an error instead when ``skip_invalid`` is false)."""
+    prepared, counts = FT.prepare_training(rows, skip_invalid=skip_invalid)
     log.warning("%s: %d rows, %d left out for missing measurements, %d for unusable labels",
                 what, counts["rows"], counts["invalid_features"], counts["invalid_labels"])
-    return counts
+    return prepared, counts
 
 
 def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -125,7 +123,8 @@ def fit_seconds_of(store: str, key: str) -> float | None:
 def train_and_compare(samples: DataFrame, batches: DataFrame, specs: DataFrame, store: str,
                       train_roles: Sequence[str] = (TRAIN,),
                       valid_roles: Sequence[str] = (VALIDATION,),
-                      keys: Sequence[str] | None = None) -> DataFrame:
+                      keys: Sequence[str] | None = None, skip_invalid: bool = True
+                      ) -> DataFrame:
     """Fit every registered model on the training batches, save each under its key in
     ``store``, and rank them on the validation batches.
 
@@ -133,19 +132,19 @@ def train_and_compare(samples: DataFrame, batches: DataFrame, specs: DataFrame,
     and rank (by weighted F1, then accuracy, descending; then key).  The
     metrics come from the fitted models, which are exactly the saved ones.
     """
-    fitted = train_models(samples, batches, specs, store, train_roles, keys)
+    fitted = train_models(samples, batches, specs, store, train_roles, keys, skip_invalid)
     return compare_fitted(samples, batches, fitted, valid_roles)
 
 
 def train_models(samples: DataFrame, batches: DataFrame, specs: DataFrame, store: str,
-                 train_roles: Sequence[str] = (TRAIN,), keys: Sequence[str] | None = None
-                 ) -> dict[str, MD.FittedModel]:
+                 train_roles: Sequence[str] = (TRAIN,), keys: Sequence[str] | None = None,
+                 skip_invalid: bool = True) -> dict[str, MD.FittedModel]:
     """Fit and save the configurations of ``specs`` on the rows of the training roles,
-    reporting rows left out."""
+    reporting rows left out (or failing on them when ``skip_invalid`` is false)."""
     configs = MD.configs_from_table(specs)
-    train_all = in_roles(samples, batches, train_roles)
-    report_left_out(train_all, "training rows")
-    return fit_models(labelled(train_all), configs, list(keys or configs), store)
+    train, _ = report_left_out(in_roles(samples, batches, train_roles), "training rows",
+                               skip_invalid)
+    return fit_models(train, configs, list(keys or configs), store)
 
 
 def compare_fitted(samples: DataFrame, batches: DataFrame, fitted: dict[str, MD.FittedModel],

@@ -35,3 +35,21 @@ def test_matches_sql(spark, mid_dir, query, sql, columns):
 @pytest.mark.parametrize("query,sql,columns", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql_on_odd_tables(spark, odd_dir, query, sql, columns):
     check_against_sql(query(spark, odd_dir), odd_dir, sql, columns)
+
+
+def test_ingesting_again_replaces_rows(spark, mid_dir):
+    import tempfile
+
+    from tabgrade.sources import delimited as DL
+    from tabgrade.sources import headers as H
+    from tabgrade.sources import ingest as IG
+    from tabgrade.sources.tables import read_table
+
+    lines = DL.delimited_lines(read_table(spark, mid_dir, "lab_batches"),
+                               read_table(spark, mid_dir, "landing_lines"))
+    folder = tempfile.mkdtemp()
+    IG.ingest(lines, H.header_fields(lines), f"{folder}/typed", f"{folder}/q")
+    once = sorted(spark.read.parquet(f"{folder}/typed").collect(), key=repr)
+    one_batch = lines.where(lines.batch_id == lines.select("batch_id").first().batch_id)
+    IG.ingest(one_batch, H.header_fields(one_batch), f"{folder}/typed", f"{folder}/q")
+    assert sorted(spark.read.parquet(f"{folder}/typed").collect(), key=repr) == once

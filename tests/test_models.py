@@ -183,3 +183,15 @@ def test_per_class_f1_by_model_agrees_with_totals(spark, mid_dir):
         assert support == predicted == valid
         assert tp / valid == pytest.approx(J.evaluate_holdout(spark, mid_dir, key).first().accuracy)
     assert set(totals) == set(scores)
+
+
+def test_invalid_training_rows_fail_unless_skipped(spark, mid_dir):
+    from tabgrade.operators.features import InvalidTrainingRows
+    samples = read_table(spark, mid_dir, "lab_samples")
+    batches = read_table(spark, mid_dir, "lab_batches")
+    specs = read_table(spark, mid_dir, "model_specs")
+    with pytest.raises(InvalidTrainingRows):
+        J.train_and_compare(samples, batches, specs, tempfile.mkdtemp(), keys=["dst"],
+                            skip_invalid=False)
+    out = J.train_and_compare(samples, batches, specs, tempfile.mkdtemp(), keys=["dst"])
+    assert [r.model_key for r in out.collect()] == ["dst"]
