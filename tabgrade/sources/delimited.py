@@ -60,12 +60,14 @@ def write_batch_files(lines: DataFrame, folder: str) -> None:
     """Write each batch's lines, in line order, as one text file below ``folder``.
 
     The files land in ``folder/batch_id=<id>/``, one per batch; a file is
-    written by one task, since a single file has a single writer.
+    written by one task, since a single file has a single writer.  Writing a
+    batch again replaces only that batch's file.
     """
     ordered = (batch_file_lines(lines)
                .repartition("batch_id")
                .sortWithinPartitions("batch_id", "line_no"))
     (ordered.select("batch_id", "line").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").option("lineSep", "\n").text(folder))
 
 

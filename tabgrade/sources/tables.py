@@ -45,16 +45,20 @@ def samples_of_roles(spark: SparkSession, root: str, roles: Iterable[str]) -> Da
 
 def write_table(df: DataFrame, path: str, partition_by: Iterable[str] = (),
                 replace_partitions: bool = False) -> None:
-    """Write ``df`` as Parquet at ``path``, replacing what is there.
+    """Write ``df`` as Parquet at ``path``.
 
-    With ``replace_partitions`` only the partitions present in ``df`` are
-    replaced (dynamic partition overwrite), so rewriting one batch leaves the
-    others untouched.
+    With ``replace_partitions`` the write replaces only the partitions present
+    in ``df`` (dynamic partition overwrite), so rewriting one batch leaves the
+    others untouched.  Otherwise the path must not hold data yet: nothing
+    already there is ever removed.
     """
-    writer = df.write.mode("overwrite")
     cols = list(partition_by)
+    if replace_partitions:
+        if not cols:
+            raise ValueError("replacing partitions needs partition columns")
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    else:
+        writer = df.write.mode("errorifexists")
     if cols:
         writer = writer.partitionBy(*cols)
-    if replace_partitions:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
