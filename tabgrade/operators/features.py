@@ -72,6 +72,20 @@ def assemble_array(df: DataFrame, spec: FeatureSpec = FeatureSpec(),
         F.col(spec.label).alias("label"))
 
 
+def assemble(df: DataFrame, spec: FeatureSpec = FeatureSpec(), on_invalid: str = "error",
+             output: str = "features") -> DataFrame:
+    """Append the features as one ML vector column, bound by name in spec order.
+
+    A null or NaN feature is an error by default; ``on_invalid='skip'`` drops
+    such rows instead ('keep' keeps NaN in the vector).
+    """
+    from pyspark.ml.feature import VectorAssembler
+
+    assembler = VectorAssembler(inputCols=list(spec.features), outputCol=output,
+                                handleInvalid=on_invalid)
+    return assembler.transform(df)
+
+
 def invalid_feature_rows(df: DataFrame, spec: FeatureSpec = FeatureSpec(),
                          keep: Sequence[str] = ()) -> DataFrame:
     """Rows with a null or NaN feature, naming those columns in ``bad_columns`` (spec order)."""

@@ -125,10 +125,14 @@ def grade_stage(config: ModelConfig, lo: int | None = None, hi: int | None = Non
 
 
 def pipeline(config: ModelConfig, spec: FeatureSpec, lo: int | None = None,
-             hi: int | None = None) -> Pipeline:
-    """Assembler, estimator and grading stage of one configuration."""
+             hi: int | None = None, on_invalid: str = "error") -> Pipeline:
+    """Assembler, estimator and grading stage of one configuration.
+
+    ``on_invalid`` is the assembler's policy for a null or NaN feature when
+    the saved model scores: 'error' (the default) or 'skip' (drop the row).
+    """
     assembler = VectorAssembler(inputCols=list(spec.features), outputCol="features",
-                                handleInvalid="error")
+                                handleInvalid=on_invalid)
     return Pipeline(stages=[assembler, estimator(config, spec), grade_stage(config, lo, hi)])
 
 
@@ -140,7 +144,7 @@ class FittedModel:
 
 
 def fit(train: DataFrame, config: ModelConfig, spec: FeatureSpec = FeatureSpec(),
-        label_range: tuple[int, int] | None = None) -> FittedModel:
+        label_range: tuple[int, int] | None = None, on_invalid: str = "error") -> FittedModel:
     """Fit one configuration on prepared training rows (all features present, valid labels).
 
     ``label_range`` is the lowest and highest training label; it is computed
@@ -153,7 +157,7 @@ def fit(train: DataFrame, config: ModelConfig, spec: FeatureSpec = FeatureSpec()
             label_range = (bounds[0], bounds[1])
         lo, hi = label_range
     started = time.perf_counter()
-    model = pipeline(config, spec, lo, hi).fit(train)
+    model = pipeline(config, spec, lo, hi, on_invalid).fit(train)
     return FittedModel(config.key, model, time.perf_counter() - started)
 
 

@@ -81,3 +81,16 @@ def test_to_grade_rounding_and_bounds(spark):
                                "x double")
     got = [r.g for r in df.select(to_grade("x", 3, 8).alias("g")).collect()]
     assert got == [3, 4, 5, 8, None, None]
+
+
+def test_assembly_rejects_missing_values_unless_skipped(spark):
+    from tabgrade.operators.features import FeatureSpec, assemble
+
+    # made-up rows: one complete, one with NaN, one with null
+    df = spark.createDataFrame([(1.0, 2.0, 5), (float("nan"), 1.0, 6), (None, 3.0, 7)],
+                               "a double, b double, y int")
+    spec = FeatureSpec(("a", "b"), "y")
+    with pytest.raises(Exception):
+        assemble(df, spec).collect()
+    kept = assemble(df, spec, on_invalid="skip").collect()
+    assert [r.y for r in kept] == [5] and list(kept[0].features) == [1.0, 2.0]
