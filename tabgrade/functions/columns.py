@@ -59,25 +59,6 @@ def to_grade(raw: str | Column, lo: int | Column, hi: int | Column) -> Column:
     return F.when(present(x), clamped.cast("int"))
 
 
-# Baseline graders: fixed rules that stand in for a model when checking reports
-# and that a trained model has to beat.
-
-def alcohol_rule(col: str = "alcohol") -> Column:
-    """Grade from alcohol alone: ``least(8, greatest(3, floor(alcohol) - 5))``."""
-    return F.least(F.lit(8), F.greatest(F.lit(3), F.floor(F.col(col)) - F.lit(5))).cast("int")
-
-
-def acidity_rule(col: str = "volatile_acidity") -> Column:
-    """Grade from volatile acidity alone: 6 below 0.4, 5 below 0.7, else 4."""
-    c = F.col(col)
-    return F.when(c < 0.4, F.lit(6)).when(c < 0.7, F.lit(5)).otherwise(F.lit(4))
-
-
-def constant_grade(grade: int = 5) -> Column:
-    """Always the same grade; the floor every model should clear."""
-    return F.lit(grade).cast("int")
-
-
 # Delimited-text helpers.
 
 def strip_cr(col: str | Column) -> Column:

@@ -36,13 +36,6 @@ def stream_dedup_redeliveries(spark: SparkSession, root: str) -> DataFrame:
     return SJ.dedup_redeliveries(spark, source, schema, work_folder(spark, "dedup"))
 
 
-def stream_daily_accuracy(spark: SparkSession, root: str) -> DataFrame:
-    """Daily accuracy of the alcohol baseline rule on holdout rows, read as a stream."""
-    source, schema = _samples(spark, root)
-    return SJ.daily_accuracy(spark, source, schema, read_table(spark, root, "lab_batches"),
-                             work_folder(spark, "daily_accuracy"))
-
-
 def stream_score_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Score-batch rows scored by the default model as they arrive."""
     source, schema = _samples(spark, root)
@@ -77,13 +70,3 @@ WHERE measured_at IS NOT NULL
 
 DEDUP_REDELIVERIES_SQL = """
 SELECT DISTINCT batch_id, line_no, sample_id, received_at, quality FROM lab_samples"""
-
-DAILY_ACCURACY_SQL = """
-WITH p AS (
-  SELECT CAST(timezone('UTC', s.measured_at) AS DATE) AS day, s.quality AS label,
-         CAST(LEAST(8, GREATEST(3, FLOOR(s.alcohol) - 5)) AS INTEGER) AS prediction
-  FROM lab_samples s JOIN lab_batches b ON s.batch_id = b.batch_id
-  WHERE lower(trim(b.role)) IN ('validation', 'test') AND s.quality BETWEEN 0 AND 10
-    AND s.alcohol IS NOT NULL AND NOT isnan(s.alcohol) AND s.measured_at IS NOT NULL)
-SELECT day, COUNT(*) AS n, AVG(CASE WHEN label = prediction THEN 1.0 ELSE 0.0 END) AS accuracy
-FROM p GROUP BY day"""

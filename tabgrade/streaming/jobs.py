@@ -10,12 +10,12 @@ resumes where it stopped: nothing is lost and nothing counted twice.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tabgrade.functions.columns import (all_present, alcohol_rule, normalized_role, present,
-                                        utc_date, valid_label)
+from tabgrade.functions.columns import (all_present, normalized_role, present, utc_date,
+                                        valid_label)
 from tabgrade.functions.joins import join_dimension
 from tabgrade.operators import models as MD
 from tabgrade.operators.batches import is_late, lag_micros
@@ -74,16 +74,21 @@ def dedup_redeliveries(spark: SparkSession, source: str, schema: StructType, out
 
 
 def daily_accuracy(spark: SparkSession, source: str, schema: StructType, batches: DataFrame,
-                   out: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Daily accuracy of the alcohol baseline rule on labelled holdout rows, by UTC day of
-    measurement; late rows update their own day."""
+                   grade: Column, out: str, max_files_per_trigger: int | None = None
+                   ) -> DataFrame:
+    """Daily accuracy of a grading rule on labelled holdout rows, by UTC day of measurement.
+
+    ``grade`` is a column expression over the row's measurements (a rule, or
+    a model's output column).  Rows need a grade in 0..10, a present alcohol
+    value and a measurement time; late rows update their own day, however late.
+    """
     rows = read_stream(spark, source, schema, max_files_per_trigger)
     holdout = batches.where(normalized_role("role").isin(*HOLDOUT_ROLES)).select("batch_id")
     pairs = join_dimension(rows, holdout, "batch_id").where(
         valid_label() & present("alcohol") & F.col("measured_at").isNotNull())
     per_day = pairs.groupBy(utc_date("measured_at").alias("day")).agg(
         F.count(F.lit(1)).alias("n"),
-        F.count_if(alcohol_rule() == F.col("quality")).alias("correct"))
+        F.count_if(grade == F.col("quality")).alias("correct"))
     upsert_changelog(per_day, f"{out}/changelog", f"{out}/_checkpoint")
     final = latest_versions(spark, f"{out}/changelog", ["day"], ["n", "correct"])
     return final.select("day", F.col("n").cast("bigint").alias("n"),

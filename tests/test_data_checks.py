@@ -31,8 +31,6 @@ CASES = [
      ["sample_id", "batch_id", "line_no", "bad_columns"]),
     (D.validate_labels, D.VALIDATE_LABELS_SQL,
      ["sample_id", "batch_id", "line_no", "quality", "reason"]),
-    (D.regression_to_grade, D.REGRESSION_TO_GRADE_SQL,
-     ["batch_id", "line_no", "raw_score", "grade"]),
     (D.training_rows_left_out, D.TRAINING_ROWS_LEFT_OUT_SQL,
      ["batch_id", "rows", "missing_measurement", "unusable_grade", "usable_rows"]),
     (D.label_leak_check, D.LABEL_LEAK_CHECK_SQL,

@@ -9,10 +9,34 @@ import re
 
 import pytest
 
-from tabgrade.plans import baseline_reports as B
+from pyspark.sql import functions as F
+
+from tabgrade.functions.columns import present, valid_label
 from tabgrade.plans import data_checks as D
 from tabgrade.plans import delimited_jobs as DJ
 from tabgrade.plans import model_jobs as J
+from tabgrade.plans import pair_reports as R
+from tabgrade.settings import HOLDOUT_ROLES
+from tabgrade.sources.tables import samples_of_roles
+
+
+def holdout_pairs(spark, root):
+    """Holdout rows graded by a rule made up for these tests."""
+    rows = samples_of_roles(spark, root, HOLDOUT_ROLES).where(valid_label() & present("alcohol"))
+    return rows.select("batch_id", "line_no", F.col("quality").alias("label"),
+                       (F.floor("alcohol") - 5).cast("int").alias("prediction"))
+
+
+def accuracy_job(spark, root):
+    return R.accuracy(holdout_pairs(spark, root))
+
+
+def dense_job(spark, root):
+    return R.confusion_dense(holdout_pairs(spark, root))
+
+
+def by_batch_job(spark, root):
+    return R.metrics_by_batch(holdout_pairs(spark, root))
 
 
 def plan_of(df) -> str:
@@ -26,7 +50,7 @@ def read_schemas(plan: str) -> list[str]:
     return re.findall(r"ReadSchema: struct<([^>]*)>", plan)
 
 
-@pytest.mark.parametrize("job", [B.accuracy, B.confusion_dense, B.metrics_by_batch,
+@pytest.mark.parametrize("job", [accuracy_job, dense_job, by_batch_job,
                                  D.feature_summary, D.duplicate_rows, DJ.quarantine_bad_lines,
                                  J.score_rows, J.evaluate_all_models],
                          ids=lambda f: f.__name__)
@@ -37,7 +61,7 @@ def test_no_python_in_plan(spark, mid_dir, job):
 
 
 def test_metric_scan_is_pruned_and_filtered(spark, mid_dir):
-    plan = plan_of(B.accuracy(spark, mid_dir))
+    plan = plan_of(accuracy_job(spark, mid_dir))
     schemas = read_schemas(plan)
     samples = [s for s in schemas if "alcohol" in s]
     assert samples == ["batch_id:bigint,alcohol:double,quality:int"]
@@ -53,5 +77,5 @@ def test_scoring_reads_only_features_and_keys(spark, mid_dir):
 
 
 def test_dimension_joins_are_broadcast(spark, mid_dir):
-    plan = plan_of(B.label_pairs(spark, mid_dir))
+    plan = plan_of(R.label_pairs(holdout_pairs(spark, mid_dir)))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

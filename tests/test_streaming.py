@@ -16,11 +16,26 @@ from tabgrade.streaming import jobs as SJ
 from tests.oracle import assert_same_rows, check_against_sql, duck, rows_of_duck, rows_of_spark
 
 
+def rounded_alcohol():
+    """A grading rule made up for these tests: alcohol rounded down, minus five."""
+    return (F.floor(F.col("alcohol")) - 5).cast("int")
+
+
+DAILY_ACCURACY_SQL = """
+WITH p AS (
+  SELECT CAST(timezone('UTC', s.measured_at) AS DATE) AS day, s.quality AS label,
+         CAST(FLOOR(s.alcohol) - 5 AS INTEGER) AS prediction
+  FROM lab_samples s JOIN lab_batches b ON s.batch_id = b.batch_id
+  WHERE lower(trim(b.role)) IN ('validation', 'test') AND s.quality BETWEEN 0 AND 10
+    AND s.alcohol IS NOT NULL AND NOT isnan(s.alcohol) AND s.measured_at IS NOT NULL)
+SELECT day, COUNT(*) AS n, AVG(CASE WHEN label = prediction THEN 1.0 ELSE 0.0 END) AS accuracy
+FROM p GROUP BY day"""
+
+
 @pytest.mark.parametrize("job,sql", [
     (S.stream_hourly_arrivals, S.HOURLY_ARRIVALS_SQL),
     (S.stream_late_rows, S.LATE_ROWS_SQL),
     (S.stream_dedup_redeliveries, S.DEDUP_REDELIVERIES_SQL),
-    (S.stream_daily_accuracy, S.DAILY_ACCURACY_SQL),
     (S.stream_ingest_lines, DJ.INGEST_DELIMITED_BATCHES_SQL),
 ], ids=lambda x: getattr(x, "__name__", "sql"))
 def test_stream_matches_sql(spark, odd_dir, job, sql):
@@ -39,7 +54,7 @@ def _deliver_in_two_parts(df):
 
 @pytest.mark.parametrize("name,sql", [
     ("hourly", S.HOURLY_ARRIVALS_SQL),
-    ("daily", S.DAILY_ACCURACY_SQL),
+    ("daily", DAILY_ACCURACY_SQL),
     ("dedup", S.DEDUP_REDELIVERIES_SQL),
     ("late", S.LATE_ROWS_SQL),
 ])
@@ -54,8 +69,8 @@ def test_restart_neither_loses_nor_double_counts(spark, mid_dir, name, sql):
         if name == "hourly":
             return SJ.hourly_arrivals(spark, pattern, samples.schema, out, max_files_per_trigger=2)
         if name == "daily":
-            return SJ.daily_accuracy(spark, pattern, samples.schema, batches, out,
-                                     max_files_per_trigger=2)
+            return SJ.daily_accuracy(spark, pattern, samples.schema, batches, rounded_alcohol(),
+                                     out, max_files_per_trigger=2)
         if name == "dedup":
             return SJ.dedup_redeliveries(spark, pattern, samples.schema, out,
                                          max_files_per_trigger=2)
