@@ -96,7 +96,9 @@ def fit_models(train: DataFrame, configs: dict[str, MD.ModelConfig], keys: Seque
 
 
 _LOCK = threading.Lock()
-_TRAINED: dict[tuple[str, str], float] = {}
+# Models this process fitted and saved in a session store, by (store, key): the
+# jobs below use them directly instead of reading the same files again.
+_TRAINED: dict[tuple[str, str], MD.FittedModel] = {}
 
 
 def model_store(spark: SparkSession, root: str, keys: Sequence[str] = MODEL_KEYS) -> str:
@@ -112,12 +114,15 @@ def model_store(spark: SparkSession, root: str, keys: Sequence[str] = MODEL_KEYS
             configs = MD.configs_from_table(read_table(spark, root, "model_specs"))
             train = labelled(samples_of_roles(spark, root, [TRAIN]))
             for key, fitted in fit_models(train, configs, todo, store).items():
-                _TRAINED[(store, key)] = fitted.fit_seconds
+                _TRAINED[(store, key)] = fitted
     return store
 
 
-def fit_seconds_of(store: str, key: str) -> float | None:
-    return _TRAINED.get((store, key))
+def saved_models(spark: SparkSession, root: str, keys: Sequence[str]) -> dict[str, PipelineModel]:
+    """The models saved under ``keys`` in the session store of ``root`` (fitted first if
+    needed); the in-memory copies of what this process saved are used as they are."""
+    store = model_store(spark, root, keys)
+    return {k: _TRAINED[(store, k)].model for k in keys}
 
 
 def train_and_compare(samples: DataFrame, batches: DataFrame, specs: DataFrame, store: str,
@@ -178,13 +183,8 @@ def evaluate_models(models: dict[str, PipelineModel], rows: DataFrame) -> DataFr
     return M.quality_metrics(M.confusion(pairs, by=["model_key"]), by=["model_key"])
 
 
-def _models(spark: SparkSession, root: str, keys: Sequence[str]) -> dict[str, PipelineModel]:
-    store = model_store(spark, root, keys)
-    return {k: ST.load_model(store, k)[1] for k in keys}
-
-
 def _predictions(spark: SparkSession, root: str, key: str, roles: Sequence[str]) -> DataFrame:
-    model = _models(spark, root, [key])[key]
+    model = saved_models(spark, root, [key])[key]
     rows = labelled(samples_of_roles(spark, root, roles))
     return MD.score(model, rows, keep=[*ROW_KEYS, "quality"]).select(
         *ROW_KEYS, F.col("quality").alias("label"), "prediction")
@@ -215,7 +215,7 @@ def fit_boosted(spark: SparkSession, root: str) -> DataFrame:
 
 def boosted_raw_scores(spark: SparkSession, root: str) -> DataFrame:
     """The boosted regressor's raw output beside its rounded grade on validation rows."""
-    model = _models(spark, root, ["gbt"])["gbt"]
+    model = saved_models(spark, root, ["gbt"])["gbt"]
     rows = labelled(samples_of_roles(spark, root, [VALIDATION]))
     return MD.score(model, rows, keep=list(ROW_KEYS), prediction="grade", raw="raw_score").select(
         *ROW_KEYS, "raw_score", "grade")
@@ -261,7 +261,7 @@ def train_and_compare_job(spark: SparkSession, root: str) -> DataFrame:
     with _LOCK:
         fitted = train_models(samples, batches, read_table(spark, root, "model_specs"), store)
         for key, model in fitted.items():
-            _TRAINED[(store, key)] = model.fit_seconds
+            _TRAINED[(store, key)] = model
     return compare_fitted(samples, batches, fitted)
 
 
@@ -280,7 +280,7 @@ def fit_time_benchmark(spark: SparkSession, root: str) -> DataFrame:
 
 def evaluate_holdout(spark: SparkSession, root: str, key: str = DEFAULT_MODEL_KEY) -> DataFrame:
     """One saved model's metrics on the validation batches."""
-    models = _models(spark, root, [key])
+    models = saved_models(spark, root, [key])
     rows = labelled(samples_of_roles(spark, root, [VALIDATION]))
     return evaluate_models(models, rows).select("model_key", "n", "accuracy", "micro_f1",
                                                 "weighted_f1")
@@ -289,14 +289,14 @@ def evaluate_holdout(spark: SparkSession, root: str, key: str = DEFAULT_MODEL_KE
 def evaluate_all_models(spark: SparkSession, root: str) -> DataFrame:
     """Every saved model's metrics on the test batches, side by side."""
     rows = labelled(samples_of_roles(spark, root, [TEST]))
-    return evaluate_models(_models(spark, root, MODEL_KEYS), rows).select(
+    return evaluate_models(saved_models(spark, root, MODEL_KEYS), rows).select(
         "model_key", "n", "accuracy", "micro_f1", "weighted_f1")
 
 
 def confusion_by_model(spark: SparkSession, root: str) -> DataFrame:
     """Confusion cells of every saved model on the validation batches."""
     rows = labelled(samples_of_roles(spark, root, [VALIDATION]))
-    pairs = model_pairs(_models(spark, root, MODEL_KEYS), rows).withColumnRenamed(
+    pairs = model_pairs(saved_models(spark, root, MODEL_KEYS), rows).withColumnRenamed(
         "quality", "label")
     return M.confusion(pairs, by=["model_key"]).select("model_key", "label", "prediction", "n")
 
@@ -305,7 +305,7 @@ def model_agreement(spark: SparkSession, root: str) -> DataFrame:
     """How often each pair of saved models predicts the same grade on the test batches."""
     rows = usable(samples_of_roles(spark, root, [TEST]))
     keys = sorted(MODEL_KEYS)
-    scored = MD.score_many(_models(spark, root, keys), rows, keep=["batch_id"])
+    scored = MD.score_many(saved_models(spark, root, keys), rows, keep=["batch_id"])
     pairs = [(a, b) for i, a in enumerate(keys) for b in keys[i + 1:]]
     aggs = [F.count(F.lit(1)).alias("n")]
     aggs += [F.count_if(F.col(f"pred_{a}") == F.col(f"pred_{b}")).alias(f"{a}_{b}")
@@ -320,14 +320,14 @@ def model_agreement(spark: SparkSession, root: str) -> DataFrame:
 
 def score_rows(spark: SparkSession, root: str) -> DataFrame:
     """Every usable typed row of every batch scored by the default model."""
-    model = _models(spark, root, [DEFAULT_MODEL_KEY])[DEFAULT_MODEL_KEY]
+    model = saved_models(spark, root, [DEFAULT_MODEL_KEY])[DEFAULT_MODEL_KEY]
     rows = usable(read_table(spark, root, "lab_samples"))
     return MD.score(model, rows, keep=["sample_id", *ROW_KEYS])
 
 
 def score_unlabelled(spark: SparkSession, root: str) -> DataFrame:
     """Usable rows of the score batches scored by the default model (no metrics)."""
-    model = _models(spark, root, [DEFAULT_MODEL_KEY])[DEFAULT_MODEL_KEY]
+    model = saved_models(spark, root, [DEFAULT_MODEL_KEY])[DEFAULT_MODEL_KEY]
     rows = usable(samples_of_roles(spark, root, [SCORE]))
     return MD.score(model, rows, keep=["sample_id", *ROW_KEYS])
 
@@ -351,6 +351,6 @@ def per_class_f1_by_model(spark: SparkSession, root: str) -> DataFrame:
     """Per saved model and grade on the validation batches: support, predicted, tp,
     precision, recall and F1, to see which grades each model gets wrong."""
     rows = labelled(samples_of_roles(spark, root, [VALIDATION]))
-    pairs = model_pairs(_models(spark, root, MODEL_KEYS), rows).withColumnRenamed(
+    pairs = model_pairs(saved_models(spark, root, MODEL_KEYS), rows).withColumnRenamed(
         "quality", "label")
     return M.per_class_f1(M.confusion(pairs, by=["model_key"]), by=["model_key"])

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabgrade.operators import store as ST
-from tabgrade.plans.model_jobs import model_store
+from tabgrade.plans.model_jobs import saved_models
 from tabgrade.session import work_folder
 from tabgrade.settings import DEFAULT_MODEL_KEY
 from tabgrade.sources.tables import read_table
@@ -39,7 +38,7 @@ def stream_dedup_redeliveries(spark: SparkSession, root: str) -> DataFrame:
 def stream_score_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Score-batch rows scored by the default model as they arrive."""
     source, schema = _samples(spark, root)
-    _, model = ST.load_model(model_store(spark, root, [DEFAULT_MODEL_KEY]), DEFAULT_MODEL_KEY)
+    model = saved_models(spark, root, [DEFAULT_MODEL_KEY])[DEFAULT_MODEL_KEY]
     return SJ.score_arrivals(spark, source, schema, read_table(spark, root, "lab_batches"),
                              model, work_folder(spark, "score_arrivals"))
 

@@ -36,13 +36,13 @@ def test_serve_requests_summaries(spark, mid_dir):
 
 
 def test_upsert_keeps_latest_request_and_is_idempotent(spark, mid_dir):
-    store = J.model_store(spark, mid_dir)
+    models = S.load_models(J.model_store(spark, mid_dir))
     table = os.path.join(tempfile.mkdtemp(), "merged")
     requests = read_table(spark, mid_dir, "score_requests")
     samples = read_table(spark, mid_dir, "lab_samples")
-    S.upsert_predictions(requests, samples, store, table)
+    S.upsert_predictions(requests, samples, models, table)
     first = sorted(spark.read.parquet(table).collect())
-    S.upsert_predictions(requests, samples, store, table)
+    S.upsert_predictions(requests, samples, models, table)
     second = sorted(spark.read.parquet(table).collect())
     assert first == second
     keys = spark.read.parquet(table).groupBy("batch_id", "line_no").count()
