@@ -98,31 +98,80 @@ def approx_medians(rows: DataFrame, by: str, columns: Sequence[str],
     return rows.groupBy(by).agg(*aggs)
 
 
+# Measurements with at most this many distinct values get exact cut points,
+# computed from their (value, count) table in one bounded task per measurement.
+EXACT_SPLIT_LIMIT = 200_000
+
+
+def _increasing_fit(share, targets, np, tolerance: float = 0.02):
+    """Strictly increasing positions in ``share`` (a non-decreasing array), one per target,
+    that minimise the total excess of |share - target| over ``tolerance`` and then the
+    total deviation (a dynamic program over targets and positions)."""
+    dev = np.abs(share[None, :] - targets[:, None])
+    cost = np.maximum(dev - tolerance, 0.0) * 1e3 + dev
+    positions = np.arange(share.size)
+    total = cost[0].copy()
+    links = []
+    for j in range(1, targets.size):
+        running = np.minimum.accumulate(total)
+        at = np.maximum.accumulate(np.where(total == running, positions, -1))
+        best_before = np.concatenate(([np.inf], running[:-1]))
+        links.append(np.concatenate(([-1], at[:-1])))
+        total = cost[j] + best_before
+    picked = [int(np.argmin(total))]
+    for link in reversed(links):
+        picked.append(int(link[picked[-1]]))
+    return np.array(picked[::-1])
+
+
+def _cut_points(bins: int):
+    """Cut points from one measurement's distinct values and counts (a pandas group)."""
+    import numpy as np
+    import pandas as pd
+
+    def pick(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("value")
+        v = pdf["value"].to_numpy(dtype=float)
+        c = pdf["n"].to_numpy(dtype=float)
+        mids = (v[:-1] + v[1:]) / 2.0
+        if len(v) <= bins:
+            chosen = mids
+        else:
+            share = np.cumsum(c)[:-1] / c.sum()
+            chosen = mids[_increasing_fit(share, np.arange(1, bins) / bins, np)]
+        return pd.DataFrame({"feature": [pdf["feature"].iloc[0]],
+                             "thresholds": [[float(x) for x in chosen]]})
+
+    return pick
+
+
 def split_candidates(rows: DataFrame, features: Sequence[str] = MEASUREMENTS,
                      max_bins: int = 32, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    """``(feature, thresholds)``: up to ``max_bins - 1`` cut points per measurement.
+    """``(feature, thresholds)``: up to ``max_bins - 1`` cut points per measurement, so that
+    each bin holds about the same share of rows, as histogram-based tree learners bin
+    continuous features.
 
     A measurement with at most ``max_bins`` distinct values gets the midpoints
-    between consecutive values, exactly.  Otherwise the cut points are
-    approximate quantiles at j / max_bins, so each bin holds about the same
-    share of rows, as histogram-based tree learners bin continuous features.
+    between consecutive values.  Otherwise there are ``max_bins - 1`` cuts, each
+    the midpoint after a distinct value, chosen strictly increasing so that the
+    share of values at or below cut j stays within 0.02 of j / max_bins
+    wherever the ties allow, and as close as they allow elsewhere (a value
+    holding a large share of rows can make 0.02 unreachable).  Shares are exact for measurements with at most
+    ``EXACT_SPLIT_LIMIT`` distinct values (their value counts are one bounded
+    group each); above that the cuts are approximate quantiles.
     """
     values = long_values(rows, features).where(present("value"))
-    distinct = values.select("feature", "value").distinct()
-    counts = distinct.groupBy("feature").agg(F.count(F.lit(1)).alias("n_distinct"))
-    few = counts.where(F.col("n_distinct") <= max_bins).select("feature")
-    many = counts.where(F.col("n_distinct") > max_bins).select("feature")
-
-    sorted_few = (distinct.join(few, "feature", "left_semi").groupBy("feature")
-                  .agg(F.array_sort(F.collect_list("value")).alias("v")))
-    exact = sorted_few.select(
-        "feature",
-        F.zip_with(F.slice("v", 1, F.greatest(F.size("v") - 1, F.lit(0))),
-                   F.slice("v", 2, F.greatest(F.size("v") - 1, F.lit(0))),
-                   lambda a, b: (a + b) / 2.0).alias("thresholds"))
+    counts = values.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n"))
+    sizes = counts.groupBy("feature").agg(F.count(F.lit(1)).alias("n_distinct"))
+    few = sizes.where(F.col("n_distinct") <= EXACT_SPLIT_LIMIT).select("feature")
+    many = sizes.where(F.col("n_distinct") > EXACT_SPLIT_LIMIT).select("feature")
+
+    exact = (counts.join(F.broadcast(few), "feature", "left_semi")
+             .groupBy("feature")
+             .applyInPandas(_cut_points(max_bins), "feature string, thresholds array<double>"))
 
     probs = F.array(*[F.lit(j / max_bins) for j in range(1, max_bins)])
-    approx = (values.join(many, "feature", "left_semi").groupBy("feature")
+    approx = (values.join(F.broadcast(many), "feature", "left_semi").groupBy("feature")
               .agg(F.array_distinct(F.array_sort(F.percentile_approx("value", probs, accuracy)))
                    .alias("thresholds")))
     names = rows.sparkSession.createDataFrame([(f,) for f in features], "feature string")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import bisect
+
 import pytest
 
 from tabgrade.plans import data_checks as D
@@ -75,18 +77,43 @@ def test_split_candidates(spark, mid_dir):
     got = {r.feature: r.thresholds for r in D.feature_split_candidates(spark, mid_dir).collect()}
     assert set(got) == set(MEASUREMENTS)
     for feature, thresholds in got.items():
-        values = [v for (v,) in con.execute(
+        values = sorted(v for (v,) in con.execute(
             f"SELECT {feature} FROM ({ROLE_ROWS}) WHERE role = 'train' AND {feature} IS NOT NULL "
-            f"AND NOT isnan({feature})").fetchall()]
-        assert thresholds == sorted(set(thresholds)) and len(thresholds) <= 31
+            f"AND NOT isnan({feature})").fetchall())
         distinct = sorted(set(values))
+        mids = [(a + b) / 2 for a, b in zip(distinct, distinct[1:])]
+        assert thresholds == sorted(set(thresholds))
         if len(distinct) <= 32:
-            assert thresholds == pytest.approx(
-                [(a + b) / 2 for a, b in zip(distinct, distinct[1:])])
-        else:
-            n = len(values)
-            for j, t in enumerate(thresholds, start=1):
-                share = sum(v <= t for v in values) / n
-                below = sum(v < t for v in values) / n
-                # A heavy tie at the cut point can only move the share upwards.
-                assert below <= j / 32 + 0.02 or share >= j / 32 - 0.02, (feature, j, t)
+            assert thresholds == pytest.approx(mids)
+            continue
+        assert len(thresholds) == 31 and all(t in mids for t in thresholds)
+        n = len(values)
+        heaviest = max(values.count(x) for x in set(values)) / n
+        shares = [bisect.bisect_right(values, t) / n for t in thresholds]
+        if heaviest <= 0.01:
+            assert all(abs(s - j / 32) <= 0.02 for j, s in enumerate(shares, start=1)), feature
+
+
+def _excess(shares, bins):
+    return sum(max(abs(s - j / bins) - 0.02, 0) for j, s in enumerate(shares, start=1))
+
+
+def test_split_candidates_are_the_best_increasing_cuts(spark):
+    import itertools
+
+    from tabgrade.operators.profiling import split_candidates
+    # made-up values with heavy ties, so that the cuts cannot all meet the tolerance
+    values = [1.0] * 30 + [2.0] * 5 + [3.0] * 25 + [4.0] * 3 + [5.0] * 20 + [6.0] * 2 + \
+        [7.0] * 10 + [8.0] * 5 + [float("nan"), None]
+    rows = spark.createDataFrame([(v,) for v in values], "alcohol double")
+    (row,) = split_candidates(rows, features=["alcohol"], max_bins=4).collect()
+    clean = sorted(v for v in values if v is not None and v == v)
+    distinct = sorted(set(clean))
+    mids = [(a + b) / 2 for a, b in zip(distinct, distinct[1:])]
+
+    def shares(cuts):
+        return [bisect.bisect_right(clean, t) / len(clean) for t in cuts]
+
+    best = min(_excess(shares(c), 4) for c in itertools.combinations(mids, 3))
+    assert len(row.thresholds) == 3
+    assert _excess(shares(row.thresholds), 4) == pytest.approx(best)
