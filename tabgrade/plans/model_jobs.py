@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 import threading
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -72,12 +73,16 @@ def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
 
 
 def fit_models(train: DataFrame, configs: dict[str, MD.ModelConfig], keys: Sequence[str],
-               store: str, spec: FT.FeatureSpec = FT.FeatureSpec()) -> dict[str, MD.FittedModel]:
+               store: str, spec: FT.FeatureSpec = FT.FeatureSpec(), parallel: int = 4
+               ) -> dict[str, MD.FittedModel]:
     """Fit each key's configuration on prepared training rows and save it in ``store``.
 
     The training rows are spread over the cluster and persisted for the
-    duration of the fits (MLlib makes many passes), then released.  Fails
-    before fitting when no usable training row exists.
+    duration of the fits (MLlib makes many passes), then released.  Up to
+    ``parallel`` models are fitted at once from separate threads, so that one
+    model's small per-iteration jobs do not leave the cluster idle; each fit
+    is the same as on its own.  Fails before fitting when no usable training
+    row exists.
     """
     train = spread(train.select(*spec.features, spec.label)).persist(
         StorageLevel.MEMORY_AND_DISK)
@@ -86,11 +91,15 @@ def fit_models(train: DataFrame, configs: dict[str, MD.ModelConfig], keys: Seque
                            F.max(spec.label).alias("hi")).first()
         if bounds["n"] == 0:
             raise ValueError("no usable training rows: every row lacks a measurement or label")
-        fitted = {}
-        for key in keys:
-            fitted[key] = MD.fit(train, configs[key], spec, (bounds["lo"], bounds["hi"]))
-            ST.save_model(fitted[key].model, store, key)
-        return fitted
+
+        def fit_and_save(key: str) -> MD.FittedModel:
+            fitted = MD.fit(train, configs[key], spec, (bounds["lo"], bounds["hi"]))
+            ST.save_model(fitted.model, store, key)
+            return fitted
+
+        with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(keys)))) as pool:
+            futures = {key: pool.submit(fit_and_save, key) for key in keys}
+            return {key: futures[key].result() for key in keys}
     finally:
         train.unpersist()
 
@@ -266,13 +275,13 @@ def train_and_compare_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fit_time_benchmark(spark: SparkSession, root: str) -> DataFrame:
-    """Wall time of each registered model's fit on the training batches."""
+    """Wall time of each registered model's fit on the training batches, one at a time."""
     store = work_folder(spark, "model_store")
     specs = read_table(spark, root, "model_specs")
     configs = MD.configs_from_table(specs)
     train = labelled(samples_of_roles(spark, root, [TRAIN]))
     n_train = train.count()
-    fitted = fit_models(train, configs, list(configs), store)
+    fitted = fit_models(train, configs, list(configs), store, parallel=1)
     return spark.createDataFrame(
         [(k, configs[k].family, n_train, float(f.fit_seconds)) for k, f in fitted.items()],
         "model_key string, family string, n_train bigint, fit_seconds double")
