@@ -73,16 +73,17 @@ def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
 
 
 def fit_models(train: DataFrame, configs: dict[str, MD.ModelConfig], keys: Sequence[str],
-               store: str, spec: FT.FeatureSpec = FT.FeatureSpec(), parallel: int = 4
+               store: str, spec: FT.FeatureSpec = FT.FeatureSpec(), parallel: int = 1
                ) -> dict[str, MD.FittedModel]:
     """Fit each key's configuration on prepared training rows and save it in ``store``.
 
     The training rows are spread over the cluster and persisted for the
-    duration of the fits (MLlib makes many passes), then released.  Up to
-    ``parallel`` models are fitted at once from separate threads, so that one
-    model's small per-iteration jobs do not leave the cluster idle; each fit
-    is the same as on its own.  Fails before fitting when no usable training
-    row exists.
+    duration of the fits (MLlib makes many passes), then released.  With
+    ``parallel`` above 1, that many models are fitted at once from separate
+    threads (useful when one model's small per-iteration jobs leave a large
+    cluster idle; each fit is the same as on its own, but its wall time then
+    includes the others').  Fails before fitting when no usable training row
+    exists.
     """
     train = spread(train.select(*spec.features, spec.label)).persist(
         StorageLevel.MEMORY_AND_DISK)
@@ -281,7 +282,7 @@ def fit_time_benchmark(spark: SparkSession, root: str) -> DataFrame:
     configs = MD.configs_from_table(specs)
     train = labelled(samples_of_roles(spark, root, [TRAIN]))
     n_train = train.count()
-    fitted = fit_models(train, configs, list(configs), store, parallel=1)
+    fitted = fit_models(train, configs, list(configs), store)
     return spark.createDataFrame(
         [(k, configs[k].family, n_train, float(f.fit_seconds)) for k, f in fitted.items()],
         "model_key string, family string, n_train bigint, fit_seconds double")
