@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from tabgrade.functions.columns import to_grade
 from tabgrade.operators import metrics as M
