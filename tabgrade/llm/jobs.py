@@ -73,10 +73,13 @@ def secret_scan(spark: SparkSession, root: str) -> DataFrame:
     """Secrets in all documents: counts per kind, all spans, and a digest of those with a known form."""
     found = secret_spans(read_table(spark, root, "documents"))
 
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda x: x["kind"] == kind)).cast("long")
+
     def text(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
 
-    return found.select("doc_id", *[F.size(F.filter("spans", lambda x, k=k: x["kind"] == k)).cast("long").alias(f"n_{k}") for k in ("assign", "access", "hex")],
+    return found.select("doc_id", *[count(k).alias(f"n_{k}") for k in ("assign", "access", "hex")],
                         F.sha2(text(F.filter("spans", lambda x: x["kind"] != "entropy")), 256).alias("base_sha256"), text(F.col("spans")).alias("spans"))
 
 
