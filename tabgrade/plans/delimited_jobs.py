@@ -94,7 +94,7 @@ def ingest_delimited_batches(spark: SparkSession, root: str) -> DataFrame:
     folder = work_folder(spark, "ingest")
     typed, quarantine = f"{folder}/typed", f"{folder}/quarantine"
     IG.ingest(lines, H.header_fields(lines), typed, quarantine)
-    return spark.read.parquet(typed).select(*IG.TYPED_COLUMNS)
+    return spark.read.schema(IG.TYPED_SCHEMA).parquet(typed).select(*IG.TYPED_COLUMNS)
 
 
 # Oracle SQL (DuckDB).  TRIM_WS, NORMALIZE and FIELDS restate the text rules:
