@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: What lies between words of lower-cased text: ASCII other than letters and digits.
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 #: Phrases that name a license wherever their words stand together, and their labels.
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
@@ -40,42 +41,38 @@ def license_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     repeated row gets its own result.
     """
     spark = docs.sparkSession
-    rows = [(n, label, phrase, i, f"{a} {b}", len(words) - 1)
+    rows = [(n, label, phrase, i, a, b, len(words) - 1)
             for n, (words, label, phrase) in enumerate(
                 [(k.split(), v, True) for k, v in PHRASES.items()] + [(k.split(), v, False) for k, v in NOTICES.items()])
             for i, (a, b) in enumerate(zip(words, words[1:], strict=False))]
+    # the pair after a text's last word is empty; its place is the number of words
+    rows.append((-1, None, None, 0, None, None, 1))
     templates = spark.createDataFrame(
-        rows, "template int, label string, phrase boolean, place int, pair string, pairs int"
-    ).withColumn("hash", F.xxhash64("pair"))
+        rows, "template int, label string, phrase boolean, place int, first string, second string, pairs int"
+    ).withColumn("hash", F.xxhash64("first", "second"))
 
     lower = F.translate(F.coalesce(text, F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    key = F.xxhash64(text)
-    worded = docs.select(F.col(doc_id).alias("doc_id"), key.alias("key"), F.regexp_extract_all(lower, F.lit(WORD), F.lit(0)).alias("w"))
-    pairs = F.zip_with(F.expr("slice(w, 1, greatest(size(w) - 1, 0))"), F.expr("slice(w, 2, greatest(size(w) - 1, 0))"),
-                       lambda a, b: F.concat_ws(" ", a, b))
+    words = F.array_remove(F.split(lower, BETWEEN_WORDS), "")
+    worded = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"), words.alias("w"))
+    pairs = F.arrays_zip(F.concat("w", F.array(F.lit(None).cast("string"))).alias("a"), F.expr("slice(w, 2, size(w))").alias("b"))
+    same = F.col("pair.a").eqNullSafe(F.col("first")) & F.col("pair.b").eqNullSafe(F.col("second"))
     # the templates are this module's own few rows, so their size is known
-    votes = (worded.select("doc_id", "key", F.posexplode(pairs).alias("at", "pair"))
-             .withColumn("hash", F.xxhash64("pair"))
-             .join(F.broadcast(templates), ["hash", "pair"])
-             .groupBy("doc_id", "key", "template", "label", "phrase", "pairs", (F.col("at") - F.col("place")).alias("diagonal"))
-             .agg(F.collect_set("place").alias("places")))
-    of_template = Window.partitionBy("doc_id", "key", "template").orderBy("diagonal")
+    votes = (worded.select("row", "doc_id", F.posexplode(pairs).alias("at", "pair"))
+             .withColumn("hash", F.xxhash64("pair.a", "pair.b"))
+             .join(F.broadcast(templates), "hash")
+             .groupBy("row", "doc_id", "template", "label", "phrase", "pairs", (F.col("at") - F.col("place")).alias("diagonal"))
+             .agg(F.collect_set(F.when(same, F.col("place"))).alias("places")))
+    of_template = Window.partitionBy("row", "template").orderBy("diagonal")
     apart = F.col("diagonal") - F.lag("diagonal").over(of_template) > F.when(F.col("phrase"), 0).otherwise(shift)
     spans = (votes.withColumn("span", F.sum(F.coalesce(apart, F.lit(True)).cast("int")).over(of_template))
-             .groupBy("doc_id", "key", "template", "label", "phrase", "pairs", "span")
-             .agg(F.min("diagonal").alias("start"), F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("met"))
+             .groupBy("row", "doc_id", "template", "label", "phrase", "pairs", "span")
+             .agg(F.min("diagonal").cast("long").alias("start"), F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("met"))
              .withColumn("share", F.col("met") / F.col("pairs"))
              .where(F.col("share") >= F.when(F.col("phrase"), 1.0).otherwise(coverage)))
     base = F.col("phrase")
-    found = spans.groupBy("doc_id", "key").agg(
-        F.count_if(base).alias("n_base"), F.min(F.when(base, F.col("start"))).cast("long").alias("first_word"),
-        F.max(F.when(base, F.col("start"))).cast("long").alias("last_word"),
+    return spans.groupBy("row", "doc_id").agg(
+        F.max(F.when(F.col("template") < 0, F.col("start"))).alias("n_words"), F.count_if(base).alias("n_base"),
+        F.min(F.when(base, F.col("start"))).alias("first_word"), F.max(F.when(base, F.col("start"))).alias("last_word"),
         F.array_join(F.array_sort(F.collect_set(F.when(base, F.col("label")))), ",").alias("base_labels"),
-        F.array_join(F.array_sort(F.collect_set("label")), ",").alias("labels"), F.max("share").alias("score"))
-    found = found.withColumnsRenamed({"doc_id": "_id", "key": "_key"})
-    sized = docs.select(F.col(doc_id).alias("doc_id"), key.alias("key"),
-                        F.regexp_count(lower, F.lit(WORD)).cast("long").alias("n_words"))
-    return (sized.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("key") == F.col("_key")), "left")
-            .select("doc_id", "n_words", F.coalesce("n_base", F.lit(0)).cast("long").alias("n_base"), "first_word", "last_word",
-                    *[F.coalesce(c, F.lit("")).alias(c) for c in ("base_labels", "labels")],
-                    F.coalesce("score", F.lit(0.0)).alias("score")))
+        F.array_join(F.array_sort(F.collect_set("label")), ",").alias("labels"),
+        F.coalesce(F.max(F.when(F.col("template") >= 0, F.col("share"))), F.lit(0.0)).alias("score")).drop("row")
