@@ -31,12 +31,14 @@ def feature_summary(samples: DataFrame, features: Sequence[str] = MEASUREMENTS)
     """Per measurement: rows, nulls, NaNs, and min/max/mean/sample stddev of present values."""
     v = F.col("value")
     ok = F.when(present(v), v)
-    return (long_values(samples, features).groupBy("feature").agg(
+    names = samples.sparkSession.createDataFrame([(f,) for f in features], "feature string")
+    found = (long_values(samples, features).groupBy("feature").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(v.isNull()).alias("nulls"),
         F.count_if(F.isnan(v)).alias("nans"),
         F.min(ok).alias("min"), F.max(ok).alias("max"),
         F.avg(ok).alias("mean"), F.stddev_samp(ok).alias("stddev")))
+    return names.join(found, "feature", "left").fillna(0, ["rows", "nulls", "nans"])
 
 
 def mean_and_spread(values: DataFrame, by: Sequence[str]) -> DataFrame:

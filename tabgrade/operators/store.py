@@ -7,7 +7,9 @@ warning (or fails when strict), so the model used is always the one named.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
+from pyspark.sql import SparkSession
 
 from tabgrade.operators.registry import resolve_key
 
@@ -25,6 +27,16 @@ def save_model(model: PipelineModel, root: str, key: str) -> str:
     return path
 
 
+def save_stamp(spark: SparkSession, root: str, key: str) -> str | None:
+    """What tells one save under ``key`` from another; None if nothing was saved."""
+    try:
+        return spark.read.text(f"{model_path(root, key)}/metadata").first()[0]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def load_model(root: str, key: str | None = None, strict: bool = False
                ) -> tuple[str, PipelineModel]:
     """Load the model named by ``key`` (resolved as in :func:`resolve_key`)."""

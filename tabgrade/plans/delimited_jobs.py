@@ -10,7 +10,7 @@ from tabgrade.settings import MEASUREMENTS
 from tabgrade.sources import delimited as DL
 from tabgrade.sources import headers as H
 from tabgrade.sources import ingest as IG
-from tabgrade.sources.tables import read_table
+from tabgrade.sources.tables import read_batches, read_table
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
@@ -94,7 +94,7 @@ def ingest_delimited_batches(spark: SparkSession, root: str) -> DataFrame:
     folder = work_folder(spark, "ingest")
     typed, quarantine = f"{folder}/typed", f"{folder}/quarantine"
     IG.ingest(lines, H.header_fields(lines), typed, quarantine)
-    return spark.read.schema(IG.TYPED_SCHEMA).parquet(typed).select(*IG.TYPED_COLUMNS)
+    return read_batches(spark, typed, IG.TYPED_SCHEMA).select(*IG.TYPED_COLUMNS)
 
 
 # Oracle SQL (DuckDB).  TRIM_WS, NORMALIZE and FIELDS restate the text rules:

@@ -105,33 +105,40 @@ def fit_models(train: DataFrame, configs: dict[str, MD.ModelConfig], keys: Seque
 
 
 _LOCK = threading.Lock()
-# Models this process fitted and saved in a session store, by (store, key): the
-# jobs below use them directly instead of reading the same files again.
-_TRAINED: dict[tuple[str, str], MD.FittedModel] = {}
+# Models this process has read, by session and path, with the stamp of their save.
+_LOADED: dict[tuple[str, str], tuple[str, PipelineModel]] = {}
 
 
-def model_store(spark: SparkSession, root: str, keys: Sequence[str] = MODEL_KEYS) -> str:
-    """The store of models trained on the training batches of ``root`` in this session.
+def model_store(spark: SparkSession, root: str, keys: Sequence[str] = MODEL_KEYS,
+                store: str | None = None) -> str:
+    """The store of models trained on the training batches of ``root``.
 
-    Keys not trained yet are fitted (with the registered configuration from
-    ``model_specs``) and saved first.
+    By default it lies below ``spark.checkpoint.dir``, where later sessions find
+    it again.  Only keys without a saved model are fitted (with the registered
+    configuration from ``model_specs``) and saved first.
     """
-    store = stable_folder(spark, "models", root)
+    store = store or stable_folder(spark, "models", root)
     with _LOCK:
-        todo = [k for k in keys if (store, k) not in _TRAINED]
+        todo = [k for k in keys if ST.save_stamp(spark, store, k) is None]
         if todo:
             configs = MD.configs_from_table(read_table(spark, root, "model_specs"))
-            train = labelled(samples_of_roles(spark, root, [TRAIN]))
-            for key, fitted in fit_models(train, configs, todo, store).items():
-                _TRAINED[(store, key)] = fitted
+            fit_models(labelled(samples_of_roles(spark, root, [TRAIN])), configs, todo, store)
     return store
 
 
-def saved_models(spark: SparkSession, root: str, keys: Sequence[str]) -> dict[str, PipelineModel]:
-    """The models saved under ``keys`` in the session store of ``root`` (fitted first if
-    needed); the in-memory copies of what this process saved are used as they are."""
-    store = model_store(spark, root, keys)
-    return {k: _TRAINED[(store, k)].model for k in keys}
+def saved_models(spark: SparkSession, root: str, keys: Sequence[str],
+                 store: str | None = None) -> dict[str, PipelineModel]:
+    """The models now saved under ``keys`` in the store of ``root`` (fitted first if needed);
+    a model is read again only after a newer save."""
+    store = model_store(spark, root, keys, store)
+    found = {}
+    for key in keys:
+        name = spark.sparkContext.applicationId, ST.model_path(store, key)
+        stamp = ST.save_stamp(spark, store, key)
+        if name not in _LOADED or _LOADED[name][0] != stamp:
+            _LOADED[name] = stamp, ST.load_model(store, key)[1]
+        found[key] = _LOADED[name][1]
+    return found
 
 
 def train_and_compare(samples: DataFrame, batches: DataFrame, specs: DataFrame, store: str,
@@ -269,8 +276,6 @@ def train_and_compare_job(spark: SparkSession, root: str) -> DataFrame:
     batches = read_table(spark, root, "lab_batches")
     with _LOCK:
         fitted = train_models(samples, batches, read_table(spark, root, "model_specs"), store)
-        for key, model in fitted.items():
-            _TRAINED[(store, key)] = model
     return compare_fitted(samples, batches, fitted)
 
 

@@ -76,10 +76,11 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def stable_folder(spark: SparkSession, purpose: str, *parts: str) -> str:
-    """A folder below the checkpoint root whose name depends only on its arguments.
+    """A folder below ``spark.checkpoint.dir`` whose name depends only on its arguments.
 
-    Used for state that later jobs of the same session look up again, such as
+    Used for state that later jobs look up again, in other sessions too, such as
     the model store trained from one set of tables.
     """
+    base = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None) or checkpoint_root(spark)
     names = [re.sub(r"[^A-Za-z0-9_.-]+", "_", p).strip("_") or "_" for p in (purpose, *parts)]
-    return "/".join([checkpoint_root(spark), *names])
+    return "/".join([base.rstrip("/"), *names])

@@ -21,6 +21,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tabgrade.functions.columns import is_blank, split_fields
 from tabgrade.functions.joins import join_dimension
@@ -152,16 +153,22 @@ def read_csv(spark: SparkSession, path: str | Sequence[str], sep: str = ";",
     """Read headed delimited files with Spark's CSV reader and clean their column names.
 
     ``path`` may be any file-system URI (``file://``, ``hdfs://``, ``s3a://``)
-    or a list of them.  Types are inferred unless ``schema`` (a DDL string in
-    header-name order) is given.  Column names are normalised as in
-    :func:`normalize_columns`, so quoted or upper-case headers bind by name.
+    or a list of them.  Column names are normalised as in
+    :func:`normalize_columns`.  Types are inferred unless ``schema`` (a DDL string)
+    is given: its columns are then bound by clean name, whatever their order in the
+    file, and returned in its own order.  A file whose header differs from the
+    first one's is an error.
     """
-    reader = spark.read.option("header", True).option("sep", sep)
+    reader = spark.read.option("header", True).option("sep", sep).option("enforceSchema", False)
     if schema is None:
-        reader = reader.option("inferSchema", True)
-    else:
-        reader = reader.schema(schema)
-    return normalize_columns(reader.csv(path))
+        return normalize_columns(reader.option("inferSchema", True).csv(path))
+    types = {clean_name(f.name): f.dataType for f in StructType.fromDDL(schema).fields}
+    header = reader.csv(path).columns
+    missing = set(types) - {clean_name(c) for c in header}
+    if missing:
+        raise ValueError(f"the file has no columns {sorted(missing)}")
+    named = StructType([StructField(c, types.get(clean_name(c), StringType())) for c in header])
+    return normalize_columns(reader.schema(named).csv(path)).select(*types)
 
 
 def clean_name(raw: str) -> str:

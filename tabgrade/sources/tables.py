@@ -10,6 +10,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tabgrade.functions.columns import normalized_role
 from tabgrade.functions.joins import join_dimension
@@ -43,6 +44,24 @@ def samples_of_roles(spark: SparkSession, root: str, roles: Iterable[str]) -> Da
     return in_roles(samples, batches, roles)
 
 
+def replace_batches(df: DataFrame, batches: DataFrame, path: str) -> None:
+    """Write ``df`` below ``path`` by batch, so that each batch named in ``batches`` holds just its rows of ``df``.
+
+    An overwrite replaces only partitions that it writes, so every batch also
+    gets one row without a line number, which :func:`read_batches` leaves out: a
+    batch that yields no rows any more thus loses its old ones.  Rebalancing gives
+    small batches one file each and splits large ones.
+    """
+    named = batches.select(F.col("batch_id").cast("bigint").alias("batch_id")).where("batch_id is not null").distinct()
+    rows = df.unionByName(named, allowMissingColumns=True).hint("rebalance", "batch_id")
+    write_table(rows, path, partition_by=["batch_id"], replace_partitions=True)
+
+
+def read_batches(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Rows that :func:`replace_batches` wrote below ``path``."""
+    return spark.read.schema(schema).parquet(path).where("line_no is not null")
+
+
 def write_table(df: DataFrame, path: str, partition_by: Iterable[str] = (),
                 replace_partitions: bool = False) -> None:
     """Write ``df`` as Parquet at ``path``.

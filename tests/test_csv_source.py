@@ -35,10 +35,10 @@ def _rows(spark, root, role):
 def test_quoted_and_plain_headers_give_the_same_names(spark):
     folder = tempfile.mkdtemp()
     quoted = '"' + ";".join(f'""""{n}""""' for n in HEADER_NAMES) + '"'
-    _write(os.path.join(folder, "quoted.csv"), quoted, [(7.4, 0.7, 0, 1.9, 0.076, 11, 34,
-                                                         0.9978, 3.51, 0.56, 9.4, 5)])
+    _write(os.path.join(folder, "quoted.csv"), quoted, [(8.1, 0.42, 1, 2.3, 0.081, 17, 48,
+                                                         0.9961, 3.27, 0.63, 10.2, 5)])
     _write(os.path.join(folder, "plain.csv"), ";".join(HEADER_NAMES),
-           [(7.4, 0.7, 0, 1.9, 0.076, 11, 34, 0.9978, 3.51, 0.56, 9.4, 5)])
+           [(8.1, 0.42, 1, 2.3, 0.081, 17, 48, 0.9961, 3.27, 0.63, 10.2, 5)])
     a = DL.read_csv(spark, "file://" + os.path.join(folder, "quoted.csv"))
     b = DL.read_csv(spark, os.path.join(folder, "plain.csv"))
     assert a.columns == b.columns == [*MEASUREMENTS, "quality"]
@@ -49,6 +49,14 @@ def test_quoted_and_plain_headers_give_the_same_names(spark):
     assert report["quality"].position == 12
 
 
+def test_a_schema_binds_by_name(spark, tmp_path):
+    _write(tmp_path / "x.csv", "B ;other;a", [(1, "z", 2)])
+    read = DL.read_csv(spark, str(tmp_path / "x.csv"), schema="a int, b double")
+    assert read.dtypes == [("a", "int"), ("b", "double")] and read.first() == (2, 1.0)
+    with pytest.raises(ValueError, match="c"):
+        DL.read_csv(spark, str(tmp_path / "x.csv"), schema="c int")
+
+
 def test_colliding_names_are_an_error(spark):
     folder = tempfile.mkdtemp()
     _write(os.path.join(folder, "x.csv"), "pH;PH ;y", [(1, 2, 3)])

@@ -53,3 +53,11 @@ def test_matches_sql(spark, mid_dir, query, sql, columns):
 @pytest.mark.parametrize("query,sql,columns", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql_on_odd_tables(spark, odd_dir, query, sql, columns):
     check_against_sql(query(spark, odd_dir), odd_dir, sql, columns)
+
+
+def test_summary_of_an_empty_table_names_every_measurement(spark, mid_dir):
+    from tabgrade.operators.profiling import feature_summary
+    from tabgrade.sources.tables import read_table
+
+    rows = feature_summary(read_table(spark, mid_dir, "lab_samples").limit(0)).collect()
+    assert len(rows) == 11 and {(r.rows, r.nulls, r.nans, r["min"]) for r in rows} == {(0, 0, 0, None)}

@@ -53,3 +53,20 @@ def test_ingesting_again_replaces_rows(spark, mid_dir):
     one_batch = lines.where(lines.batch_id == lines.select("batch_id").first().batch_id)
     IG.ingest(one_batch, H.header_fields(one_batch), f"{folder}/typed", f"{folder}/q")
     assert sorted(spark.read.parquet(f"{folder}/typed").collect(), key=repr) == once
+
+
+def test_a_batch_that_turns_bad_loses_its_rows(spark, tmp_path):
+    """Good, all bad, good again: each table holds the last load only."""
+    from tabgrade.settings import MEASUREMENTS
+    from tabgrade.sources import headers as H
+    from tabgrade.sources import ingest as IG
+    from tabgrade.sources.tables import read_batches
+
+    typed, bad = str(tmp_path / "typed"), str(tmp_path / "bad")
+    for field, expected in (("1", (2, 0)), ("x", (0, 2)), ("2", (2, 0))):
+        rows = [(7, 1, ";".join(MEASUREMENTS), ";")] + [(7, n, ";".join([field] * 11), ";") for n in (2, 3)]
+        lines = spark.createDataFrame(rows, "batch_id bigint, line_no bigint, line string, sep string")
+        IG.ingest(lines, H.header_fields(lines), typed, bad)
+        found = read_batches(spark, typed, IG.TYPED_SCHEMA), read_batches(spark, bad, IG.QUARANTINE_SCHEMA)
+        assert tuple(x.count() for x in found) == expected
+        assert dict(found[0].dtypes)["batch_id"] == "bigint"

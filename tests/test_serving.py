@@ -70,13 +70,13 @@ def test_write_predictions_replaces_only_rewritten_batches(spark, mid_dir):
     folder = os.path.join(tempfile.mkdtemp(), "preds")
     rows = read_table(spark, mid_dir, "lab_samples").where(F.col("quality").isNull())
     S.write_predictions(rows, model, folder)
-    before = {r.batch_id: r.n for r in spark.read.parquet(folder).groupBy("batch_id")
+    before = {r.batch_id: r.n for r in spark.read.parquet(folder).where("line_no is not null").groupBy("batch_id")
               .agg(F.count(F.lit(1)).alias("n")).collect()}
     one = sorted(before)[0]
     untouched = {d: os.path.getmtime(os.path.join(folder, d)) for d in os.listdir(folder)
                  if d.startswith("batch_id=") and d != f"batch_id={one}"}
     S.write_predictions(rows.where(F.col("batch_id") == one), model, folder)
-    after = {r.batch_id: r.n for r in spark.read.parquet(folder).groupBy("batch_id")
+    after = {r.batch_id: r.n for r in spark.read.parquet(folder).where("line_no is not null").groupBy("batch_id")
              .agg(F.count(F.lit(1)).alias("n")).collect()}
     assert after == before
     assert untouched == {d: os.path.getmtime(os.path.join(folder, d)) for d in untouched}
@@ -115,3 +115,18 @@ def test_report_from_a_file_matches_the_table(spark, mid_dir):
     file_report = S.report_file(spark, "file://" + path, sep, store)
     assert file_report.metrics.drop("model_key").first() == \
         table_report.metrics.drop("model_key").first()
+
+
+def test_every_fallback_is_logged(spark, tmp_path, caplog):
+    resolved = spark.range(1500).selectExpr("id as request_id", "'lgt' as requested_key", "true as fallback")
+    S.log_fallbacks(resolved, str(tmp_path / "fallbacks"))
+    assert len({r.getMessage() for r in caplog.records if "unknown model key" in r.getMessage()}) == 1500
+
+
+def test_saved_models_are_found_again_without_fitting(spark, mid_dir, monkeypatch):
+    from tabgrade.plans import model_jobs
+
+    model_jobs.model_store(spark, mid_dir, ["dst"])
+    monkeypatch.setattr(model_jobs, "_LOADED", {})  # as in a new process
+    monkeypatch.setattr(model_jobs, "fit_models", None)
+    assert model_jobs.saved_models(spark, mid_dir, ["dst"])["dst"].stages
