@@ -10,37 +10,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabgrade.llm.decontaminate import shared_passages
-from tabgrade.llm.jobs import SHARDS, mix_documents
+from tabgrade.llm.jobs import SHARDS, source_epochs
 from tabgrade.llm.language import UNKNOWN, fit, language
+from tabgrade.llm.mixing import copies
 from tabgrade.llm.sharding import shard_of
 from tabgrade.llm.simhash import near_duplicates
 from tabgrade.llm.staging import staged
 from tabgrade.sources.tables import read_table
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Documents as ``doc``, with a ``key`` that tells apart texts with the same id or with none; ids decide the order."""
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text"))
+    return docs.select(key.alias("key"), F.struct("*").alias("doc"))
+
+
 def keep_known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents whose text is in a language that the labels name; text without letters goes."""
-    guess = language(F.col("text"), fit(docs), spark)
-    return docs.select("*", guess["lang"].alias("_lang")).where(F.col("_lang") != UNKNOWN).drop("_lang")
+    return docs.where(language(F.col("text"), fit(docs), spark)["lang"] != UNKNOWN)
 
 
 def keep_one_of_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    groups = near_duplicates(docs)
-    kept = staged(groups.where("doc_id = component_id").select("doc_id").distinct(), "kept-ids")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """The document with the smallest id of each group of near copies; one without an id only if none has one."""
+    keyed = _keyed(docs)
+    groups = near_duplicates(keyed.select("key", "doc.text"), doc_id="key")
+    kept = staged(groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("key")), "kept-keys")
+    return keyed.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("doc.*")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that share no passage of ten words with a benchmark item."""
-    leaks = staged(shared_passages(docs, read_table(spark, root, "benchmark")).where("n_hit > 0").select("doc_id"), "leaks")
-    return docs.join(leaks, "doc_id", "left_anti")
+    keyed = _keyed(docs)
+    found = shared_passages(keyed.select("key", "doc.text"), read_table(spark, root, "benchmark"), doc_id="key")
+    leaks = staged(found.where("n_hit > 0").select(F.col("doc_id").alias("key")), "leaks")
+    return keyed.join(leaks, "key", "left_anti").select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
-    copies = mix_documents(docs).where("copies > 0").select("doc_id", "copies")
-    return docs.join(copies, "doc_id").withColumn("_n", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    _, mixes = source_epochs(docs)
+    rows = docs.select(F.struct("*").alias("doc")).join(mixes, F.col("doc.source").eqNullSafe(F.col("source")))
+    taken = F.array_repeat(F.lit(0), copies(F.col("doc.doc_id"), F.col("mix")))
+    return rows.select("doc", F.explode(taken)).select("doc.*")
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -9,7 +9,7 @@ from tabgrade.llm.decontaminate import shared_passages
 from tabgrade.llm.language import fit, language
 from tabgrade.llm.licenses import license_spans
 from tabgrade.llm.line_dedup import drop_site_boilerplate
-from tabgrade.llm.mixing import repetitions, water_fill
+from tabgrade.llm.mixing import copies, epochs, water_fill
 from tabgrade.llm.nearest import top_k
 from tabgrade.llm.scoring import score_texts
 from tabgrade.llm.secrets import secret_spans
@@ -30,20 +30,22 @@ def site_boilerplate(spark: SparkSession, root: str) -> DataFrame:
     return drop_site_boilerplate(read_table(spark, root, "pages"))
 
 
-def mix_documents(docs: DataFrame) -> DataFrame:
-    """How often each document enters a mix in which sources weigh 1, 2, 3, 1, ... in order of their names."""
+def source_epochs(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Documents as ``doc_id, source, size`` in words, and the mix in which sources weigh 1, 2, 3, 1, ... in order of their names."""
     words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
     sized = staged(docs.select("doc_id", "source", words.alias("size")), "document-sizes")
     place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
     sources = (sized.groupBy("source").agg(F.sum("size").alias("source_size"))
                .withColumn("weight", (place % 3 + 1).cast("double")))
-    return repetitions(sized, staged(water_fill(sources).drop("weight"), "source-targets"))
+    filled = staged(water_fill(sources).drop("weight"), "source-targets")
+    return sized, staged(epochs(sized, filled), "source-epochs")
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Words that a weighted mix of sources takes from each document."""
-    return (mix_documents(read_table(spark, root, "documents"))
-            .select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")))
+    sized, mixes = source_epochs(read_table(spark, root, "documents"))
+    return (sized.join(mixes, sized["source"].eqNullSafe(mixes["source"]))
+            .select("doc_id", "size", "mix.source_size", "mix.target", (F.col("size") * copies(F.col("doc_id"), F.col("mix"))).alias("taken")))
 
 
 def license_scan(spark: SparkSession, root: str) -> DataFrame:

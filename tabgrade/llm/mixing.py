@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Parts of the draw range per source that decide how many documents get one repetition more.
@@ -36,38 +36,48 @@ def water_fill(sources: DataFrame, total: float | None = None, max_epochs: float
             .select(*sources.columns, "target"))
 
 
-def repetitions(sized: DataFrame, sources: DataFrame, seed: int = 17) -> DataFrame:
-    """Add the columns of ``sources`` and ``copies``, how often the mix takes each row of ``sized``.
+def epochs(sized: DataFrame, sources: DataFrame, seed: int = 17) -> DataFrame:
+    """One row per source, ``source`` and ``mix``, that tells :func:`copies` how often to take its documents.
 
     ``sized`` holds ``doc_id, source, size`` and ``sources`` one row per source
-    with ``source_size`` and ``target``.  Every document is taken for each whole
-    epoch of its source.  For the fraction that is left, documents are drawn in an
-    order that ``seed`` and the id fix, up to the one whose taking brings the
-    source nearest to its target.  A null source is a source; rows with equal ids
-    are drawn together; a source of size 0 is never taken.
+    with ``source_size`` and ``target``; both stay in ``mix``.  Every document is
+    taken for each whole epoch of its source.  For the fraction that is left,
+    documents are drawn in an order that ``seed`` and the id fix, up to the one
+    whose taking brings the source nearest to its target.  A null source is a
+    source; rows with equal ids are drawn together; a source of size 0 is never taken.
     """
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size") + 1e-9)).otherwise(0)
-    epochs = (sources.withColumnRenamed("source", "_source").withColumn("_whole", whole)
+    filled = (sources.withColumn("_key", F.struct("source")).withColumn("_whole", whole.cast("int"))
               .withColumn("_left", F.col("target") - F.col("_whole") * F.col("source_size")))
-    drawn = (sized.join(epochs, F.col("source").eqNullSafe(F.col("_source")))
-             .withColumn("_draw", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(DRAWS)))
-             .withColumn("_part", F.floor(F.col("_draw") / F.lit(DRAWS // DRAW_PARTS))))
-    key = F.struct("source")
+    drawn = (sized.select(F.struct("source").alias("_key"), "size", _draw(F.col("doc_id"), seed).alias("_draw"))
+             .withColumn("_part", _part(F.col("_draw"))))
 
     def running(order: str):
         return Window.partitionBy("_key").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    parts = (drawn.groupBy(key.alias("_key"), "_part", "_left").agg(F.sum("size").alias("_size"))
+    parts = (drawn.groupBy("_key", "_part").agg(F.sum("size").alias("_size"))
              .withColumn("_upto", F.sum("_size").over(running("_part"))))
-    met = (parts.where("_upto > _left").groupBy("_key", "_left")
+    met = (parts.join(filled.select("_key", "_left"), "_key").where("_upto > _left").groupBy("_key", "_left")
            .agg(F.min("_part").alias("_part"), F.min_by(F.col("_upto") - F.col("_size"), "_part").alias("_before")))
-    edge = (drawn.groupBy(key.alias("_key"), "_part", "_draw").agg(F.sum("size").alias("_size"))
-            .join(met, ["_key", "_part"])
+    edge = (drawn.join(met, ["_key", "_part"]).groupBy("_key", "_part", "_left", "_before", "_draw").agg(F.sum("size").alias("_size"))
             .withColumn("_upto", F.col("_before") + F.sum("_size").over(running("_draw"))))
     last = edge.groupBy("_key", "_part").agg(
         F.max(F.when(F.col("_upto") - F.col("_size") / 2 <= F.col("_left"), F.col("_draw"))).alias("_last"))
-    last = last.select(F.col("_key.source").alias("_of"), F.col("_part").alias("_met"), "_last")
-    extra = (F.col("_part") < F.col("_met")) | (F.col("_draw") <= F.coalesce("_last", F.lit(-1)))
-    extra = F.when(F.col("_left") > 0, F.coalesce(extra, F.lit(False))).otherwise(False)
-    return (drawn.join(last, F.col("source").eqNullSafe(F.col("_of")), "left")
-            .select(*sized.columns, "source_size", "target", (F.col("_whole") + extra.cast("int")).cast("int").alias("copies")))
+    return (filled.join(last, "_key", "left")
+            .select("source", F.struct("source_size", "target", F.col("_whole").alias("whole"), F.col("_left").alias("left"),
+                                       F.col("_part").alias("part"), F.col("_last").alias("last")).alias("mix")))
+
+
+def copies(doc_id: Column, mix: Column, seed: int = 17) -> Column:
+    """How often the mix takes a document, given its source's ``mix`` of :func:`epochs` with the same ``seed``."""
+    draw = _draw(doc_id, seed)
+    extra = F.coalesce((_part(draw) < mix["part"]) | (draw <= mix["last"]), F.lit(False)) & (mix["left"] > 0)
+    return mix["whole"] + extra.cast("int")
+
+
+def _draw(doc_id: Column, seed: int) -> Column:
+    return F.pmod(F.xxhash64(doc_id, F.lit(seed)), F.lit(DRAWS))
+
+
+def _part(draw: Column) -> Column:
+    return F.floor(draw / F.lit(DRAWS // DRAW_PARTS))
