@@ -81,11 +81,13 @@ def declared_rows_mismatch(batches: DataFrame, samples: DataFrame, lines: DataFr
 def duplicate_rows(samples: DataFrame) -> DataFrame:
     """Per batch: rows, distinct rows (all columns; null = null, NaN = NaN), repeats, distinct samples.
 
-    Whole-row distinctness is a grouping over every column, partially
-    aggregated before the shuffle; the per-batch figures, distinct sample
-    numbers included, come from those groups in a second, small aggregation.
+    Rows are told apart by their batch, line and sample numbers and a digest of all
+    columns, so that long remarks stay out of the shuffle.  Nulls count in the
+    digest, which would otherwise skip them.
     """
-    whole = samples.groupBy(*samples.columns).agg(F.count(F.lit(1)).alias("copies"))
+    digest = F.xxhash64(*samples.columns, *[F.isnull(c) for c in samples.columns])
+    whole = (samples.groupBy("batch_id", "line_no", "sample_id", digest.alias("digest"))
+             .agg(F.count(F.lit(1)).alias("copies")))
     return whole.groupBy("batch_id").agg(
         F.sum("copies").cast("bigint").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
@@ -99,8 +101,8 @@ def latest_per_sample(samples: DataFrame) -> DataFrame:
     """One current row per sample: latest measured_at (unknown counts as earliest), then
     latest received_at, largest batch_id, largest line_no; with the sample's row count.
 
-    ``max`` over a struct ordered by those keys picks the row in one partially
-    aggregated pass, with no window sort.
+    ``max`` over a struct ordered by those keys keeps one row per sample and task
+    before the shuffle, where a window would send every row.
     """
     current = F.max(F.struct(
         F.col("measured_at").isNotNull().alias("k0"),
@@ -119,12 +121,12 @@ def train_holdout_overlap(rows: DataFrame, train: Column, holdout: Column) -> Da
 
     ``train`` and ``holdout`` are conditions on ``rows``.  ``identical`` is
     true when some training row and some holdout row of the sample agree on
-    all eleven measurements (null equal to null).  One scan: rows are grouped
-    by sample and measurement tuple with a count per side, then per sample.
+    all eleven measurements (null equal to null).  One scan and one shuffle, by
+    sample: both groupings, by measurement tuple and then by sample, use it.
     """
     tagged = rows.where(train | holdout).select(
         "sample_id", *MEASUREMENTS,
-        train.cast("int").alias("is_train"), holdout.cast("int").alias("is_holdout"))
+        train.cast("int").alias("is_train"), holdout.cast("int").alias("is_holdout")).repartition("sample_id")
     per_tuple = tagged.groupBy("sample_id", *MEASUREMENTS).agg(
         F.sum("is_train").alias("t"), F.sum("is_holdout").alias("h"))
     per_sample = per_tuple.groupBy("sample_id").agg(

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabgrade.functions.columns import present
+from tabgrade.session import checkpoint_root
 from tabgrade.settings import LABEL, MEASUREMENTS
 
 # Rank error of approximate quantiles as a share of the rows: 1 / accuracy.
@@ -100,11 +101,6 @@ def approx_medians(rows: DataFrame, by: str, columns: Sequence[str],
     return rows.groupBy(by).agg(*aggs)
 
 
-# Measurements with at most this many distinct values get exact cut points,
-# computed from their (value, count) table in one bounded task per measurement.
-EXACT_SPLIT_LIMIT = 200_000
-
-
 def _increasing_fit(share, targets, np, tolerance: float = 0.02):
     """Strictly increasing positions in ``share`` (a non-decreasing array), one per target,
     that minimise the total excess of |share - target| over ``tolerance`` and then the
@@ -127,26 +123,51 @@ def _increasing_fit(share, targets, np, tolerance: float = 0.02):
 
 
 def _cut_points(bins: int):
-    """Cut points from one measurement's distinct values and counts (a pandas group)."""
+    """Cut points from the values of one measurement that lie near a target (a small pandas group)."""
     import numpy as np
     import pandas as pd
 
     def pick(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("value")
-        v = pdf["value"].to_numpy(dtype=float)
-        c = pdf["n"].to_numpy(dtype=float)
-        mids = (v[:-1] + v[1:]) / 2.0
-        if len(v) <= bins:
-            chosen = mids
-        else:
-            share = np.cumsum(c)[:-1] / c.sum()
-            chosen = mids[_increasing_fit(share, np.arange(1, bins) / bins, np)]
+        pdf = pdf.sort_values("place")
+        v, place = pdf["value"].to_numpy(dtype=float), pdf["place"].to_numpy()
+        followed = np.flatnonzero(np.diff(place) == 1)  # a cut lies between neighbouring values
+        mids = (v[followed] + v[followed + 1]) / 2.0
+        if pdf["n_distinct"].iloc[0] > bins:
+            share = pdf["share"].to_numpy(dtype=float)[followed]
+            mids = mids[_increasing_fit(share, np.arange(1, bins) / bins, np)]
         return pd.DataFrame({"feature": [pdf["feature"].iloc[0]],
-                             "thresholds": [[float(x) for x in chosen]]})
+                             "thresholds": [[float(x) for x in mids]]})
 
     return pick
 
 
+def cumulative_shares(counts: DataFrame, accuracy: int = QUANTILE_ACCURACY, halvings: int = 6) -> DataFrame:
+    """Add to ``(feature, value, n)``, one row per distinct value, its ``place`` from 1 and the
+    ``share`` of rows at or below it.
+
+    Values are halved ``halvings`` times into ranges of about equally many; ranges
+    are summed first, so that no task orders a whole measurement.
+    """
+    parts = 2 ** halvings
+    probs = F.array(*[F.lit(i / parts) for i in range(1, parts)])
+    steps = F.array(*[F.lit(2 ** i) for i in reversed(range(halvings))])
+    limits = counts.groupBy("feature").agg(F.percentile_approx("value", probs, accuracy).alias("limits"))
+    ranged = (counts.join(F.broadcast(limits), "feature")  # one row per measurement
+              .withColumn("part", F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+                  F.get("limits", at + step - 1) < F.col("value"), at + step).otherwise(at))).drop("limits"))
+    before = Window.partitionBy("feature").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy("feature")
+    sums = ranged.groupBy("feature", "part").agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("values"))
+    offsets = sums.select("feature", "part", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("rows_before"),
+                          F.coalesce(F.sum("values").over(before), F.lit(0)).alias("values_before"),
+                          F.sum("rows").over(whole).alias("total"))
+    within = Window.partitionBy("feature", "part").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (ranged.join(F.broadcast(offsets), ["feature", "part"])  # at most ``parts`` rows per measurement
+            .select("feature", "value", "n",
+                    (F.col("values_before") + F.row_number().over(Window.partitionBy("feature", "part").orderBy("value"))).alias("place"),
+                    ((F.col("rows_before") + F.sum("n").over(within)) / F.col("total")).alias("share")))
+
+
 def split_candidates(rows: DataFrame, features: Sequence[str] = MEASUREMENTS,
                      max_bins: int = 32, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """``(feature, thresholds)``: up to ``max_bins - 1`` cut points per measurement, so that
@@ -158,26 +179,23 @@ def split_candidates(rows: DataFrame, features: Sequence[str] = MEASUREMENTS,
     the midpoint after a distinct value, chosen strictly increasing so that the
     share of values at or below cut j stays within 0.02 of j / max_bins
     wherever the ties allow, and as close as they allow elsewhere (a value
-    holding a large share of rows can make 0.02 unreachable).  Shares are exact for measurements with at most
-    ``EXACT_SPLIT_LIMIT`` distinct values (their value counts are one bounded
-    group each); above that the cuts are approximate quantiles.
+    holding a large share of rows can make 0.02 unreachable).
+
+    Shares are exact.  As the other cuts take fewer than ``max_bins`` places, cut j
+    lies within that many places of where the share passes j / max_bins; only those
+    values are gathered per measurement, however many there are.
     """
+    checkpoint_root(rows.sparkSession)  # both tables below are read several times
     values = long_values(rows, features).where(present("value"))
-    counts = values.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n"))
-    sizes = counts.groupBy("feature").agg(F.count(F.lit(1)).alias("n_distinct"))
-    few = sizes.where(F.col("n_distinct") <= EXACT_SPLIT_LIMIT).select("feature")
-    many = sizes.where(F.col("n_distinct") > EXACT_SPLIT_LIMIT).select("feature")
-
-    exact = (counts.join(F.broadcast(few), "feature", "left_semi")
-             .groupBy("feature")
+    counts = values.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    shares = cumulative_shares(counts, accuracy).checkpoint()
+    passed = F.array(*[F.min(F.when(F.col("share") >= j / max_bins, F.col("place"))) for j in range(1, max_bins)])
+    targets = shares.groupBy("feature").agg(passed.alias("passed"), F.max("place").alias("n_distinct"))
+    near = (shares.join(F.broadcast(targets), "feature")  # one row per measurement
+            .where(F.exists("passed", lambda p: F.abs(F.col("place") - p) <= max_bins)))
+    found = (near.select("feature", "value", "place", "share", "n_distinct").groupBy("feature")
              .applyInPandas(_cut_points(max_bins), "feature string, thresholds array<double>"))
-
-    probs = F.array(*[F.lit(j / max_bins) for j in range(1, max_bins)])
-    approx = (values.join(F.broadcast(many), "feature", "left_semi").groupBy("feature")
-              .agg(F.array_distinct(F.array_sort(F.percentile_approx("value", probs, accuracy)))
-                   .alias("thresholds")))
     names = rows.sparkSession.createDataFrame([(f,) for f in features], "feature string")
-    found = exact.unionByName(approx)
     return (names.join(found, "feature", "left")
             .select("feature", F.coalesce("thresholds", F.array().cast("array<double>"))
                     .alias("thresholds")))

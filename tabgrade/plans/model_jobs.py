@@ -10,6 +10,7 @@ fits and saves it with exactly the same configuration and rows first.
 from __future__ import annotations
 
 import logging
+import math
 import threading
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
@@ -58,17 +59,17 @@ def report_left_out(rows: DataFrame, what: str, skip_invalid: bool = True
     return prepared, counts
 
 
-def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Spread rows over at least the session's default parallelism.
+def spread(df: DataFrame, least_rows: int = 20_000) -> DataFrame:
+    """Deal rows to partitions in a way that depends on the rows alone.
 
-    MLlib runs one task per partition in every iteration; a training set that
-    arrives in a few large splits would otherwise use a few cores for every
-    one of a hundred iterations.
+    Tree learners sample and bin rows partition by partition, so the same rows give
+    the same model on any cluster only if partitions and their order are the same.
+    Partitions hold ``least_rows`` or more; with the table both their number and
+    their size grow, as MLlib runs a task for each of them in every iteration.
     """
-    target = partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    n = df.count()
+    partitions = max(1, math.ceil(n / max(least_rows, 10 * math.isqrt(n))))
+    return df.repartition(partitions, *df.columns).sortWithinPartitions(*df.columns)
 
 
 def fit_models(train: DataFrame, configs: dict[str, MD.ModelConfig], keys: Sequence[str],

@@ -6,6 +6,7 @@ import bisect
 
 import pytest
 
+from tabgrade.operators import profiling
 from tabgrade.plans import data_checks as D
 from tabgrade.settings import MEASUREMENTS
 from tests.oracle import duck
@@ -117,3 +118,12 @@ def test_split_candidates_are_the_best_increasing_cuts(spark):
     best = min(_excess(shares(c), 4) for c in itertools.combinations(mids, 3))
     assert len(row.thresholds) == 3
     assert _excess(shares(row.thresholds), 4) == pytest.approx(best)
+
+
+def test_split_candidates_of_very_many_values_with_a_frequent_one(spark):
+    """A third of the rows hold one value, the others 400,000 different ones: still 31 cuts, at their shares."""
+    rows = spark.range(600_000).selectExpr("case when id % 3 = 0 then 5.0 else id / 7D end as alcohol")
+    (row,) = profiling.split_candidates(rows, features=["alcohol"]).collect()
+    assert len(row.thresholds) == 31 and row.thresholds == sorted(set(row.thresholds))
+    at_or_below = [rows.where(f"alcohol <= {row.thresholds[j - 1]}").count() / 600_000 for j in (16, 24, 31)]
+    assert at_or_below == pytest.approx([16 / 32, 24 / 32, 31 / 32], abs=0.001)
