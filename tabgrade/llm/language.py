@@ -17,13 +17,29 @@ from pyspark.sql import functions as F
 from tabgrade.llm.words import ALPHABETIC, LOWER, hash_spans, slices, text_bytes, word_spans
 
 BUCKETS = 1 << 16
-#: Bytes of a word that n-gram features read; longer words still have their affixes and whole-word feature.
+#: Most bytes of a word in a chain.  Longer runs of letters, such as sentences of scripts without blanks, are cut into several.
 WORD_BYTES = 16
 #: Words in a chain; a text is cut into chains of this length.
 CHAIN = 64
 UNKNOWN = "und"
 
 
+def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Begins, ends and bounds between texts of all words; long ones are cut between characters into words that follow each other."""
+    begins, ends, bounds = word_spans(data, offsets, ALPHABETIC)
+    step = WORD_BYTES - 3  # a cut moves back by up to three bytes to the start of its character
+    sizes = ends - begins
+    pieces = np.where(sizes > WORD_BYTES, -(-sizes // step), 1)
+    firsts = np.concatenate([[0], np.cumsum(pieces)])
+    place = np.arange(firsts[-1]) - np.repeat(firsts[:-1], pieces)
+    cuts = np.repeat(begins, pieces) + place * step
+    for _ in range(3):
+        cuts -= (place > 0) & (data[cuts] & 0xC0 == 0x80)
+    stops = np.append(cuts[1:], 0)
+    stops[firsts[1:] - 1] = ends
+    return cuts, stops, firsts[bounds]
+
+
 def _features(data, begins, ends, hashes) -> np.ndarray:
     """Bucket numbers of each word's features, one row per word."""
     places = np.arange(-1, WORD_BYTES + 1)
@@ -82,10 +98,14 @@ def fit(docs: DataFrame, text: str = "text", lang: str = "lang", sample: int = 4
     rate = F.create_map(*[F.lit(x) for k in labels for x in (k, sample / len(labels) / sizes[k])])
     draw = F.pmod(F.xxhash64(text, F.lit(seed)), F.lit(1 << 30)) / F.lit(float(1 << 30))
     words = F.slice(F.split(text, r"\s+"), 1 + F.pmod(F.xxhash64(text), F.size(F.split(text, r"\s+"))).cast("int"), CHAIN)
-    rows = (known.where(draw < rate[F.col(lang)]).select(F.col(lang).alias("l"), F.array_join(words, " ").alias("t"), draw.alias("d"))
+    rows = (known.where(draw < rate[F.col(lang)]).select(F.col(lang).alias("l"), F.substring(F.array_join(words, " "), 1, CHAIN * WORD_BYTES).alias("t"), draw.alias("d"))
             .orderBy("d", "l", "t").limit(2 * sample).toPandas())
     data, offsets = text_bytes(pa.array(rows["t"].astype(str), pa.string()))
-    begins, ends, bounds = word_spans(data, offsets, ALPHABETIC)
+    begins, ends, bounds = _words(data, offsets)
+    # of each text as many words as one chain has, also where blanks are rare
+    text = np.repeat(np.arange(len(rows)), np.diff(bounds))
+    first = np.arange(len(begins)) - bounds[text] < CHAIN
+    begins, ends, bounds = begins[first], ends[first], np.concatenate([[0], np.cumsum(np.minimum(np.diff(bounds), CHAIN))])
     features = _features(data, begins, ends, hash_spans(data, begins, ends))
     truth = np.repeat([labels.index(x) for x in rows["l"]], np.diff(bounds))
     random = np.random.default_rng(seed)
@@ -117,7 +137,7 @@ def fit(docs: DataFrame, text: str = "text", lang: str = "lang", sample: int = 4
 
 def _text_shares(texts: pa.Array, weights: np.ndarray, moves: np.ndarray) -> np.ndarray:
     data, offsets = text_bytes(texts)
-    begins, ends, bounds = word_spans(data, offsets, ALPHABETIC)
+    begins, ends, bounds = _words(data, offsets)
     out = np.zeros((len(texts), weights.shape[1]))
     if not len(begins):
         return out
@@ -141,7 +161,7 @@ def _text_shares(texts: pa.Array, weights: np.ndarray, moves: np.ndarray) -> np.
 
 
 def language(text: Column, model, spark) -> Column:
-    """``lang`` and ``score`` (share of the text's words, 0 to 1); ``und`` and 0 for a text that is null or has no letter."""
+    """``lang`` and ``score`` (share of the text's words, long ones counted by their pieces, 0 to 1); ``und`` and 0 for a text that is null or has no letter."""
     shared = spark.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
