@@ -26,7 +26,7 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents whose text is in a language that the labels name; text without letters goes."""
+    """Documents whose text has a letter, whatever its language; the model gives each of them one of the labels' languages."""
     return docs.where(language(F.col("text"), fit(docs), spark)["lang"] != UNKNOWN)
 
 
