@@ -16,6 +16,8 @@ from tabgrade.llm.secrets import secret_spans
 from tabgrade.llm.sharding import number_within_shards, shard_of
 from tabgrade.llm.simhash import near_duplicates
 from tabgrade.llm.staging import staged
+from tabgrade.llm.token_files import read_token_ids, write_token_ids
+from tabgrade.session import work_folder
 from tabgrade.sources.tables import read_table
 
 SHARDS = 8
@@ -109,3 +111,10 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("key").alias("law"),
         shard_of(F.col("doc_id"), [1.0] * SHARDS).alias("shard"), shard_of(F.col("doc_id"), [1.0] * (SHARDS + 1)).alias("grown_shard"))
     ).select("doc_id", "size", "text_crc32", "law", "shard", F.col("slot").cast("long").alias("slot"), "grown_shard")
+
+
+def stored_token_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Place, number and checksum of each document's token ids, read back from the file they were written to."""
+    path = work_folder(spark, "token-ids")
+    write_token_ids(read_table(spark, root, "documents"), path)
+    return read_token_ids(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
