@@ -134,7 +134,7 @@ def saved_models(spark: SparkSession, root: str, keys: Sequence[str],
     store = model_store(spark, root, keys, store)
     found = {}
     for key in keys:
-        name = spark.sparkContext.applicationId, ST.model_path(store, key)
+        name = spark.sparkContext.applicationId, ST.key_folder(store, key)
         stamp = ST.save_stamp(spark, store, key)
         if name not in _LOADED or _LOADED[name][0] != stamp:
             _LOADED[name] = stamp, ST.load_model(store, key)[1]
@@ -200,9 +200,13 @@ def evaluate_models(models: dict[str, PipelineModel], rows: DataFrame) -> DataFr
     return M.quality_metrics(M.confusion(pairs, by=["model_key"]), by=["model_key"])
 
 
-def _predictions(spark: SparkSession, root: str, key: str, roles: Sequence[str]) -> DataFrame:
-    model = saved_models(spark, root, [key])[key]
-    rows = labelled(samples_of_roles(spark, root, roles))
+def _fit_and_predict(spark: SparkSession, root: str, key: str) -> DataFrame:
+    """Fit one registered model on the training batches as they are now and predict the
+    validation rows; models saved earlier are neither used nor replaced."""
+    configs = MD.configs_from_table(read_table(spark, root, "model_specs"))
+    train = labelled(samples_of_roles(spark, root, [TRAIN]))
+    model = fit_models(train, configs, [key], work_folder(spark, "model_store"))[key].model
+    rows = labelled(samples_of_roles(spark, root, [VALIDATION]))
     return MD.score(model, rows, keep=[*ROW_KEYS, "quality"]).select(
         *ROW_KEYS, F.col("quality").alias("label"), "prediction")
 
@@ -212,22 +216,22 @@ def _predictions(spark: SparkSession, root: str, key: str, roles: Sequence[str])
 
 def fit_logistic(spark: SparkSession, root: str) -> DataFrame:
     """Logistic regression fitted on training batches, predicting validation rows."""
-    return _predictions(spark, root, "lgr", [VALIDATION])
+    return _fit_and_predict(spark, root, "lgr")
 
 
 def fit_forest(spark: SparkSession, root: str) -> DataFrame:
     """Random forest fitted on training batches, predicting validation rows."""
-    return _predictions(spark, root, "rfc", [VALIDATION])
+    return _fit_and_predict(spark, root, "rfc")
 
 
 def fit_tree(spark: SparkSession, root: str) -> DataFrame:
     """Decision tree fitted on training batches, predicting validation rows."""
-    return _predictions(spark, root, "dst", [VALIDATION])
+    return _fit_and_predict(spark, root, "dst")
 
 
 def fit_boosted(spark: SparkSession, root: str) -> DataFrame:
     """Boosted regression trees fitted on training batches, validation grades after rounding."""
-    return _predictions(spark, root, "gbt", [VALIDATION])
+    return _fit_and_predict(spark, root, "gbt")
 
 
 def boosted_raw_scores(spark: SparkSession, root: str) -> DataFrame:

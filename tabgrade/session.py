@@ -8,6 +8,7 @@ lost executor or a restarted driver finds them again.  Only a local session
 
 from __future__ import annotations
 
+import hashlib
 import re
 import tempfile
 import uuid
@@ -83,4 +84,6 @@ def stable_folder(spark: SparkSession, purpose: str, *parts: str) -> str:
     """
     base = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None) or checkpoint_root(spark)
     names = [re.sub(r"[^A-Za-z0-9_.-]+", "_", p).strip("_") or "_" for p in (purpose, *parts)]
-    return "/".join([base.rstrip("/"), *names])
+    # cleaned names may meet, digests of the full ones don't
+    digest = hashlib.sha256("\0".join(parts).encode()).hexdigest()[:12]
+    return "/".join([base.rstrip("/"), *names]) + f"-{digest}"

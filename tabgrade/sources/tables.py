@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from tabgrade.functions.columns import normalized_role
 from tabgrade.functions.joins import join_dimension
+from tabgrade.session import work_folder
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -81,3 +82,11 @@ def write_table(df: DataFrame, path: str, partition_by: Iterable[str] = (),
     if cols:
         writer = writer.partitionBy(*cols)
     writer.parquet(path)
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to a new folder below ``spark.checkpoint.dir`` and read back, so that
+    later jobs neither repeat its work nor depend on executors that may be lost."""
+    path = work_folder(df.sparkSession, purpose)
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
