@@ -88,17 +88,19 @@ def fit(docs: DataFrame, text: str = "text", lang: str = "lang", sample: int = 4
 
     The sample is the only bound here: predictions read whole texts of all rows.
     Chains are spliced from texts of different languages, so that transitions are
-    learned from text that switches.  Rows without text or language are left out.
+    learned from text that switches.  Rows without text or language are left out, and
+    copies of a text count once.  Without any labelled row there are no labels.
     """
     known = docs.where(F.col(lang).isNotNull() & F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)))
-    sizes = {r[0]: r[1] for r in known.groupBy(lang).count().collect()}
+    sizes = {r[0]: r[1] for r in known.select(lang, F.xxhash64(text, F.lit(seed))).distinct().groupBy(lang).count().collect()}
     labels = sorted(sizes)
     if not labels:
         return [], np.zeros((BUCKETS, 0)), np.zeros((0, 0))
     rate = F.create_map(*[F.lit(x) for k in labels for x in (k, sample / len(labels) / sizes[k])])
     draw = F.pmod(F.xxhash64(text, F.lit(seed)), F.lit(1 << 30)) / F.lit(float(1 << 30))
     words = F.slice(F.split(text, r"\s+"), 1 + F.pmod(F.xxhash64(text), F.size(F.split(text, r"\s+"))).cast("int"), CHAIN)
-    rows = (known.where(draw < rate[F.col(lang)]).select(F.col(lang).alias("l"), F.substring(F.array_join(words, " "), 1, CHAIN * WORD_BYTES).alias("t"), draw.alias("d"))
+    rows = (known.where(draw < rate[F.col(lang)]).select(F.col(lang).alias("l"), F.substring(F.array_join(words, " "), 1, CHAIN * WORD_BYTES).alias("t"), draw.alias("d"),
+                                                         F.xxhash64(text, F.lit(seed)).alias("h")).dropDuplicates(["l", "h"]).drop("h")
             .orderBy("d", "l", "t").limit(2 * sample).toPandas())
     data, offsets = text_bytes(pa.array(rows["t"].astype(str), pa.string()))
     begins, ends, bounds = _words(data, offsets)
@@ -161,15 +163,20 @@ def _text_shares(texts: pa.Array, weights: np.ndarray, moves: np.ndarray) -> np.
 
 
 def language(text: Column, model, spark) -> Column:
-    """``lang`` and ``score`` (share of the text's words, long ones counted by their pieces, 0 to 1); ``und`` and 0 for a text that is null or has no letter."""
+    """``lang`` and ``score`` (share of the text's words, long ones counted by their pieces, 0 to 1).
+
+    ``und`` and 0 for a text that is null or has no letter, and for all texts if the model learned no language.
+    """
+    if not model[0]:
+        return F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
     shared = spark.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         labels, weights, moves = shared.value
         for batch in batches:
             shares = np.concatenate([_text_shares(x, weights, moves) for x in slices(batch)] or [np.zeros((0, len(labels)))])
-            best = shares.argmax(1) if labels else np.zeros(len(batch), int)
-            score = shares.max(1) if labels else np.zeros(len(batch))
+            best = shares.argmax(1)
+            score = shares.max(1)
             names = np.array([*labels, UNKNOWN], object)[np.where(score > 0, best, len(labels))]
             yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(np.minimum(score, 1.0).astype(float))], ["lang", "score"])
 
