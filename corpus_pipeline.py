@@ -6,6 +6,8 @@ the folder of tables.  Each result is written and read back before the next.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,9 +27,19 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return docs.select(key.alias("key"), F.struct("*").alias("doc"))
 
 
-def keep_known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents whose text has a letter, whatever its language; the model gives each of them one of the labels' languages."""
-    return docs.where(language(F.col("text"), fit(docs), spark)["lang"] != UNKNOWN)
+def keep_known_language(spark: SparkSession, docs: DataFrame, root: str, wanted: Sequence[str] = (), least_score: float = 0.0) -> DataFrame:
+    """Documents in one of the ``wanted`` languages, of which the score is a share of their words.
+
+    By default all languages are wanted that any document is labelled with, and only texts
+    without a letter go.  If no document has a label, no language can be told, and
+    again only those texts go.
+    """
+    model = fit(docs)
+    if not model[0]:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    guess = language(F.col("text"), model, spark)
+    good = guess["lang"].isin(*wanted) if wanted else guess["lang"] != UNKNOWN
+    return docs.where(good & (guess["score"] >= least_score) if least_score else good)
 
 
 def keep_one_of_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
