@@ -25,6 +25,8 @@ from tabgrade.llm.words import UNSPACED, gram_hashes, mixed, slices, word_hashes
 FREQUENT_SHARE = 1e-6
 SEGMENT_BITS = 1 << 20
 BITS_PER_ENTRY, PROBES = 8, 4
+#: Bytes of text that are hashed or rated at a time, and whose n-grams are counted together; a longer text is taken alone.
+SLICE_BYTES, COUNT_BYTES = 1 << 20, 16 << 20
 #: Bytes of the filter that are held in memory at a time.
 FILTER_BYTES = 64 << 20
 #: Weight of the one-word model, in tokens, when a history's counts are smoothed.
@@ -45,10 +47,10 @@ def _pairs(tokens: np.ndarray) -> np.ndarray:
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for texts in slices(batch.column(0), 16 << 20):
-            tokens, _ = _tokens(texts)
-            for size, grams in ((1, tokens), (2, _pairs(tokens))):
-                found, counts = np.unique(grams, return_counts=True)
+        for texts in slices(batch.column(0), COUNT_BYTES):
+            parts = [_tokens(part)[0] for part in slices(texts, SLICE_BYTES)]
+            for size, grams_of in ((1, np.asarray), (2, _pairs)):
+                found, counts = np.unique(np.concatenate([grams_of(part) for part in parts]), return_counts=True)
                 for at in range(0, len(found), 100_000):
                     part = slice(at, at + 100_000)
                     yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found[part]), size, np.int32)),
@@ -107,8 +109,7 @@ def _rater(frequent, part, first: int, segments: int, total: float) -> Column:
     def rate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         (common, exact), table = frequent.value, part.value
         for batch in batches:
-            parts = [pa.array([], RATED_TYPE)]
-            for texts in slices(batch):
+            for texts in slices(batch, SLICE_BYTES):
                 ours, bounds = _tokens(texts)
                 pairs = _pairs(ours)
                 segment = ((pairs >> np.uint64(20)) % np.uint64(segments)).astype(np.int64) - first
@@ -128,13 +129,12 @@ def _rater(frequent, part, first: int, segments: int, total: float) -> Column:
                 def sums(values: np.ndarray, which: np.ndarray, own=own, n=len(texts)) -> np.ndarray:
                     return np.bincount(own[which], values, n)
 
-                parts.append(pa.StructArray.from_arrays(
+                yield pa.StructArray.from_arrays(
                     [pa.array(np.bincount(own, minlength=len(texts))), pa.array(sums(count[known] > 0, known).astype(np.int64)),
                      pa.array(sums(np.log10((count[known] + 0.5) / total), known)),
                      pa.array(sums(_chances(both[closed], count[closed], before[closed], total), closed)),
                      _lists(ours[wanted].view(np.int64), text[wanted], len(texts)),
-                     *(_lists(x[~closed], own[~closed], len(texts)) for x in (count, before, both))], fields=list(RATED_TYPE)))
-            yield pa.concat_arrays(parts)
+                     *(_lists(x[~closed], own[~closed], len(texts)) for x in (count, before, both))], fields=list(RATED_TYPE))
 
     rate.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(rate, f"struct<{RATED.replace(' ', ':').replace(',:', ',')}>").asNondeterministic()("text")
