@@ -22,6 +22,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tabgrade.llm.words import slices
+
 BLOCK_IDS = 1 << 16
 #: Token that is stored after each document.
 END_ID = 0
@@ -30,10 +32,14 @@ TOKENIZER = "byte_bpe_50k.json"
 BLOCKS = ("shard int, block long, first long, n int, unit string, plane_bytes array<int>, "
           "documents array<struct<doc_id:{id},first:bigint,n:bigint>>, planes binary")
 
-#: Before a single blank between two other characters a byte-level tokenizer always begins a new word.
-_WORDS = re.compile(r"(?<=\S)(?= \S)")
-#: Words kept with their ids while a task encodes, and their longest length.
-_KNOWN_WORDS, _KNOWN_LETTERS = 200_000, 40
+#: Pieces of text between which a byte-level tokenizer always begins a new word: before white space, and between a
+#: letter and a sign.  Each piece is white space and what follows it.
+_PIECES = re.compile(r"\s*(?:[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[\s!-/:-@\[-`{-~]|\Z)|\S+)|\s+")
+_ONE_BLANK = re.compile(r" ?\S+")
+#: Pieces that a worker keeps with their ids, and their longest length.
+_KNOWN_PIECES, _KNOWN_LETTERS = 1_000_000, 40
+#: Bytes of text that are encoded at a time; a longer text is taken alone.
+_SLICE_BYTES = 1 << 20
 
 
 def to_planes(ids: np.ndarray, unit: str) -> list[bytes]:
@@ -63,26 +69,48 @@ def _encoder(definition: str):
     from tokenizers import Tokenizer, pre_tokenizers
 
     tokenizer = Tokenizer.from_str(definition)
-    before = tokenizer.pre_tokenizer
-    by_word = tokenizer.normalizer is None and isinstance(before, pre_tokenizers.ByteLevel) and before.use_regex and not before.add_prefix_space
-    known: dict[str, bytes] = {}
 
     def ids(texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, "<u4").tobytes() for x in tokenizer.encode_batch(texts, add_special_tokens=False)]
-
-    def encode(text: str) -> bytes:
-        if not by_word:
-            return ids([text])[0]
-        words = _WORDS.split(text)
-        new = [w for w in dict.fromkeys(words) if w not in known]
-        found = dict(zip(new, ids(new), strict=True))
-        if len(known) + len(found) > _KNOWN_WORDS:
-            found |= {w: known[w] for w in words if w in known}
-            known.clear()
-        known.update((w, x) for w, x in found.items() if len(w) <= _KNOWN_LETTERS)
-        return b"".join([found[w] if w in found else known[w] for w in words])
+        return [np.array(x.ids, "<u4").tobytes() for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    return encode
+    before = tokenizer.pre_tokenizer
+    if tokenizer.normalizer or not isinstance(before, pre_tokenizers.ByteLevel) or not before.use_regex or before.add_prefix_space:
+        return ids
+    return _PieceEncoder(ids)
+
+
+class _PieceEncoder:
+    """Encodes by pieces, each of them once while it is known."""
+
+    def __init__(self, ids):
+        self.ids, self.known = ids, {}
+        self.line_end = ids(["\n"])[0]
+
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        pieces = [_PIECES.findall(text) for text in texts]
+        known = self.known
+        new = [piece for piece in set().union(*pieces) if piece not in known]
+        known.update(zip(new, self._new(new), strict=True))
+        out = [b"".join(map(known.__getitem__, found)) for found in pieces]
+        for piece in new:
+            if len(piece) > _KNOWN_LETTERS:
+                del known[piece]
+        if len(known) > _KNOWN_PIECES:
+            known.clear()
+        return out
+
+    def _new(self, pieces: list[str]) -> list[bytes]:
+        """Ids of pieces; most are encoded as lines of one text, which is faster than one by one."""
+        lines = [piece for piece in pieces if _ONE_BLANK.fullmatch(piece)]
+        found = {}
+        if len(self.line_end) == 4 and lines:
+            ids = np.frombuffer(self.ids(["\n".join(lines)])[0], "<u4")
+            ends = np.append(np.flatnonzero(ids == np.frombuffer(self.line_end, "<u4")[0]), len(ids)) * 4
+            data, begins = ids.tobytes(), np.append(0, ends[:-1] + 4)
+            found = {line: data[a:b] for line, a, b in zip(lines, begins.tolist(), ends.tolist(), strict=True)}
+        rest = [piece for piece in pieces if piece not in found]
+        found.update(zip(rest, self.ids(rest), strict=True))
+        return [found[piece] for piece in pieces]
 
 
 def _writer(definition, end: int, unit: str, block_ids: int, schema: pa.Schema):
@@ -97,8 +125,9 @@ def _writer(definition, end: int, unit: str, block_ids: int, schema: pa.Schema):
         encode, stop = _encoder(definition.value), np.array([end], "<u4").tobytes()
         waiting, held, block, documents, at = [], 0, 0, [], 0
         for batch in batches:
-            for name, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = np.frombuffer(encode(text.as_py() or "") + stop, "<u4")
+            encoded = (ids for part in slices(batch.column(1), _SLICE_BYTES) for ids in encode([text or "" for text in part.to_pylist()]))
+            for name, ids in zip(batch.column(0).to_pylist(), encoded, strict=True):
+                ids = np.frombuffer(ids + stop, "<u4")
                 document = {"doc_id": name, "first": at, "n": len(ids)}
                 at += len(ids)
                 documents.append(document)
