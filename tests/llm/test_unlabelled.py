@@ -20,7 +20,11 @@ def test_without_labels_nothing_is_known_and_nothing_lost(spark, tmp_path):
 
 
 def test_copies_do_not_displace_a_rare_language(spark):
-    rows = [(i, " ".join([ENGLISH] * 3), "en", "a") for i in range(10_000)] + [(-i, " ".join(FRENCH.split()[i % 7:] * 3) + f" {i}", "fr", "a") for i in range(1, 20)]
+    def texts(of: str, n: int) -> list[str]:
+        return [" ".join(of.split()[i % 7:] * 3) + f" {i}" for i in range(n)]
+
+    english, french = texts(ENGLISH, 20), texts(FRENCH, 19)
+    rows = [(i, text, "en", "a") for i, text in enumerate(english[:1] * 10_000 + english)] + [(-i, text, "fr", "a") for i, text in enumerate(french, 1)]
     docs = spark.createDataFrame(rows, SCHEMA)
     labels, weights, _ = fit(docs, sample=8)
     assert labels == ["en", "fr"] and abs(weights).sum() > 0
