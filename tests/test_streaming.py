@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tabgrade.plans import delimited_jobs as DJ
 from tabgrade.plans import stream_jobs as S
+from tabgrade.settings import MEASUREMENTS
 from tabgrade.sources.tables import read_table
 from tabgrade.streaming import ingest as SI
 from tabgrade.streaming import jobs as SJ
@@ -118,3 +119,20 @@ def test_scoring_on_arrival_equals_batch_scoring(spark, mid_dir):
                      keep=["batch_id", "line_no", "sample_id", "received_at"]).distinct()
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0
+
+
+def test_lines_delivered_again_add_nothing_on_disk(spark, tmp_path):
+    from tabgrade.streaming.ingest import ingest_lines_stream
+
+    header = ";".join(MEASUREMENTS)
+    batches = spark.createDataFrame([(1, "delimited", ";"), (2, "delimited", ";")], "batch_id long, arrives_as string, sep string")
+    data = [(1, i, ";".join([str(i)] * 11)) for i in range(2, 6)]
+    deliveries = [data[:3], [*data, (2, 2, "early")], [(1, 1, header), data[0]], [(1, 1, header), *data], [(2, 1, header), (2, 2, "early")]]
+    out, source = str(tmp_path / "out"), str(tmp_path / "in")
+    for rows in deliveries:
+        new = spark.createDataFrame(rows, "batch_id long, line_no long, line string").coalesce(1)
+        new.write.mode("append").parquet(source)
+        typed, bad = ingest_lines_stream(spark, source, new.schema, batches, out)
+    assert sorted((r.batch_id, r.line_no) for r in typed.collect()) == [(1, i) for i in range(2, 6)]
+    assert [(r.batch_id, r.line_no, r.reason) for r in bad.collect()] == [(2, 2, "field_count")]
+    assert spark.read.parquet(f"{out}/typed").count() == 4 and spark.read.parquet(f"{out}/quarantine").count() == 1
