@@ -80,11 +80,14 @@ def configs_from_table(specs: DataFrame) -> dict[str, ModelConfig]:
     return out
 
 
-def estimator(config: ModelConfig, spec: FeatureSpec, features_col: str = "features"):
-    """The MLlib estimator of a configuration."""
+def estimator(config: ModelConfig, spec: FeatureSpec, features_col: str = "features",
+              weight: str | None = None):
+    """The MLlib estimator of a configuration; rows count by the column ``weight``, if given."""
     p = config.params
     seed = int(p.get("random_state", TREE_SEED))
     common = {"featuresCol": features_col, "labelCol": spec.label}
+    if weight:
+        common["weightCol"] = weight
     if config.family == LOGISTIC:
         return LogisticRegression(
             maxIter=int(p.get("max_iter", 100)), regParam=float(p.get("reg_param", 0.0)),
@@ -125,7 +128,8 @@ def grade_stage(config: ModelConfig, lo: int | None = None, hi: int | None = Non
 
 
 def pipeline(config: ModelConfig, spec: FeatureSpec, lo: int | None = None,
-             hi: int | None = None, on_invalid: str = "error") -> Pipeline:
+             hi: int | None = None, on_invalid: str = "error",
+             weight: str | None = None) -> Pipeline:
     """Assembler, estimator and grading stage of one configuration.
 
     ``on_invalid`` is the assembler's policy for a null or NaN feature when
@@ -133,7 +137,8 @@ def pipeline(config: ModelConfig, spec: FeatureSpec, lo: int | None = None,
     """
     assembler = VectorAssembler(inputCols=list(spec.features), outputCol="features",
                                 handleInvalid=on_invalid)
-    return Pipeline(stages=[assembler, estimator(config, spec), grade_stage(config, lo, hi)])
+    return Pipeline(stages=[assembler, estimator(config, spec, weight=weight),
+                            grade_stage(config, lo, hi)])
 
 
 @dataclass
@@ -144,11 +149,13 @@ class FittedModel:
 
 
 def fit(train: DataFrame, config: ModelConfig, spec: FeatureSpec = FeatureSpec(),
-        label_range: tuple[int, int] | None = None, on_invalid: str = "error") -> FittedModel:
+        label_range: tuple[int, int] | None = None, on_invalid: str = "error",
+        weight: str | None = None) -> FittedModel:
     """Fit one configuration on prepared training rows (all features present, valid labels).
 
     ``label_range`` is the lowest and highest training label; it is computed
-    when not given and only used by the regressor.
+    when not given and only used by the regressor.  With ``weight`` rows count by
+    that column, else all alike.
     """
     lo = hi = None
     if config.is_regressor:
@@ -157,7 +164,7 @@ def fit(train: DataFrame, config: ModelConfig, spec: FeatureSpec = FeatureSpec()
             label_range = (bounds[0], bounds[1])
         lo, hi = label_range
     started = time.perf_counter()
-    model = pipeline(config, spec, lo, hi, on_invalid).fit(train)
+    model = pipeline(config, spec, lo, hi, on_invalid, weight).fit(train)
     return FittedModel(config.key, model, time.perf_counter() - started)
 
 

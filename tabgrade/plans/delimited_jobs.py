@@ -10,6 +10,7 @@ from tabgrade.settings import MEASUREMENTS
 from tabgrade.sources import delimited as DL
 from tabgrade.sources import headers as H
 from tabgrade.sources import ingest as IG
+from tabgrade.sources import repairs as RP
 from tabgrade.sources.tables import read_batches, read_table
 
 
@@ -97,6 +98,15 @@ def ingest_delimited_batches(spark: SparkSession, root: str) -> DataFrame:
     return read_batches(spark, typed, IG.TYPED_SCHEMA).select(*IG.TYPED_COLUMNS)
 
 
+def recover_rejected_lines(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Regain lines rejected only for decimal commas or a repeated column into a typed
+    table at ``table`` and return it as written."""
+    lines = _lines(spark, root)
+    table = table or work_folder(spark, "recovered")
+    RP.recover(lines, H.header_fields(lines), table)
+    return read_batches(spark, table, RP.RECOVERED_SCHEMA).select(*IG.TYPED_COLUMNS, "repairs")
+
+
 # Oracle SQL (DuckDB).  TRIM_WS, NORMALIZE and FIELDS restate the text rules:
 # trim whitespace, drop quotes, case-fold, underscores for inner blanks, split
 # on the batch separator after one trailing carriage return.
@@ -229,3 +239,23 @@ SELECT batch_id, line_no, reason, line FROM parsed WHERE reason IS NOT NULL"""
 INGEST_DELIMITED_BATCHES_SQL = "WITH " + _PARSED_SQL + f"""
 SELECT batch_id, line_no, {', '.join(MEASUREMENTS)}, CAST(quality AS INTEGER) AS quality
 FROM parsed WHERE reason IS NULL"""
+
+_FIELD_NAMES = ", ".join(f"'{n}'" for n in (*MEASUREMENTS, "quality"))
+
+RECOVER_REJECTED_LINES_SQL = "WITH " + _DATA_SQL + f""",
+heads AS (SELECT batch_id, COUNT(*) AS n_header, bool_or(collides) AS repeated FROM fields GROUP BY batch_id
+          HAVING COUNT(DISTINCT name) FILTER (WHERE name IN ({_FEATURE_LIST})) = {len(MEASUREMENTS)}),
+cells AS (SELECT d.batch_id, d.line_no, h.repeated, f.name, d.fields[f.position] AS raw,
+                 b.sep <> ',' AND regexp_full_match(raw, '[+-]?[0-9]+,[0-9]+') AS comma,
+                 CASE WHEN comma THEN replace(raw, ',', '.') ELSE raw END AS value
+          FROM data d JOIN heads h USING (batch_id) JOIN fields f USING (batch_id) JOIN lab_batches b USING (batch_id)
+          WHERE len(d.fields) = h.n_header AND f.name IN ({_FIELD_NAMES}) AND lower(raw) NOT IN ('', 'na', 'n/a')),
+numbers AS (SELECT batch_id, line_no, name, bool_or(repeated) AS repeated, bool_or(comma) AS comma, MAX(TRY_CAST(value AS DOUBLE)) AS x,
+                   bool_and(regexp_full_match(value, {_DECIMAL_RE})) AND x = MIN(TRY_CAST(value AS DOUBLE))
+                   AND (name <> 'quality' OR x = floor(x)) AS good
+            FROM cells GROUP BY batch_id, line_no, name)
+SELECT batch_id, line_no, """ + ", ".join(f"MAX(x) FILTER (WHERE name = '{n}') AS {n}" for n in MEASUREMENTS) + """,
+       CAST(MAX(x) FILTER (WHERE name = 'quality') AS INTEGER) AS quality,
+       list_filter([CASE WHEN bool_or(comma) THEN 'decimal_comma' END, CASE WHEN bool_or(repeated) THEN 'repeated_column' END],
+                   lambda r: r IS NOT NULL) AS repairs
+FROM numbers GROUP BY batch_id, line_no HAVING bool_and(good) AND (bool_or(comma) OR bool_or(repeated))"""

@@ -73,8 +73,8 @@ def spread(df: DataFrame, least_rows: int = 20_000) -> DataFrame:
 
 
 def fit_models(train: DataFrame, configs: dict[str, MD.ModelConfig], keys: Sequence[str],
-               store: str, spec: FT.FeatureSpec = FT.FeatureSpec(), parallel: int = 1
-               ) -> dict[str, MD.FittedModel]:
+               store: str, spec: FT.FeatureSpec = FT.FeatureSpec(), parallel: int = 1,
+               weight: str | None = None) -> dict[str, MD.FittedModel]:
     """Fit each key's configuration on prepared training rows and save it in ``store``.
 
     The training rows are spread over the cluster and persisted for the
@@ -82,10 +82,10 @@ def fit_models(train: DataFrame, configs: dict[str, MD.ModelConfig], keys: Seque
     ``parallel`` above 1, that many models are fitted at once from separate
     threads (useful when one model's small per-iteration jobs leave a large
     cluster idle; each fit is the same as on its own, but its wall time then
-    includes the others').  Fails before fitting when no usable training row
-    exists.
+    includes the others').  With ``weight`` rows count by that column.  Fails
+    before fitting when no usable training row exists.
     """
-    train = spread(train.select(*spec.features, spec.label)).persist(
+    train = spread(train.select(*spec.features, spec.label, *([weight] if weight else []))).persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
         bounds = train.agg(F.count(F.lit(1)).alias("n"), F.min(spec.label).alias("lo"),
@@ -94,7 +94,7 @@ def fit_models(train: DataFrame, configs: dict[str, MD.ModelConfig], keys: Seque
             raise ValueError("no usable training rows: every row lacks a measurement or label")
 
         def fit_and_save(key: str) -> MD.FittedModel:
-            fitted = MD.fit(train, configs[key], spec, (bounds["lo"], bounds["hi"]))
+            fitted = MD.fit(train, configs[key], spec, (bounds["lo"], bounds["hi"]), weight=weight)
             ST.save_model(fitted.model, store, key)
             return fitted
 
