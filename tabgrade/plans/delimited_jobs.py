@@ -50,24 +50,23 @@ def align_features(spark: SparkSession, root: str) -> DataFrame:
     return H.align(_delimited_ids(spark, root), H.header_fields(_lines(spark, root)))
 
 
-def _write_files(spark: SparkSession, root: str) -> tuple[str, list[int]]:
-    lines = _lines(spark, root)
+def _write_files(spark: SparkSession, root: str) -> str:
     folder = work_folder(spark, "batch_files")
-    DL.write_batch_files(lines, folder)
-    written = [r.batch_id for r in lines.select("batch_id").distinct().collect()]
-    return folder, written
+    DL.write_batch_files(_lines(spark, root), folder)
+    return folder
 
 
 def read_delimited(spark: SparkSession, root: str) -> DataFrame:
     """Write each delimited batch as one file, scan the folder back and split the fields."""
-    folder, _ = _write_files(spark, root)
+    folder = _write_files(spark, root)
     return DL.read_delimited(spark, folder, _seps(spark, root))
 
 
 def read_delimited_uri(spark: SparkSession, root: str) -> DataFrame:
     """As :func:`read_delimited`, addressing every batch file by its full URI."""
-    folder, written = _write_files(spark, root)
-    return DL.read_delimited(spark, folder, _seps(spark, root), batch_ids=sorted(written))
+    folder = _write_files(spark, root)
+    written = _lines(spark, root).select("batch_id").distinct().orderBy("batch_id").collect()
+    return DL.read_delimited(spark, folder, _seps(spark, root), batch_ids=[r.batch_id for r in written])
 
 
 def schema_report(spark: SparkSession, root: str) -> DataFrame:

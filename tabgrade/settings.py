@@ -39,5 +39,6 @@ HOLDOUT_ROLES = (VALIDATION, TEST)
 # A measurement arriving more than this many days after it was taken is late.
 LATE_AFTER_DAYS = 7
 
-# Dimension tables (batches, specs, headers) are broadcast only below this many rows.
+# Dimension tables (batches, specs, headers) are broadcast only up to this many rows and bytes.
 BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_BYTES = 128 << 20

@@ -25,6 +25,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tabgrade.functions.columns import is_blank, split_fields
 from tabgrade.functions.joins import join_dimension
+from tabgrade.sources.tables import stored
 
 # Line numbers generated per task when filling gaps in a batch.
 _SLOT_CHUNK = 100_000
@@ -93,7 +94,8 @@ def read_numbered_lines(spark: SparkSession, paths: Sequence[str], base_path: st
 
     Lines of one file split are read in order by one task, so a line's
     position is the rows of earlier splits of its file (a prefix sum over the
-    few split counts) plus its place within its split.
+    few split counts) plus its place within its split.  The text is scanned once
+    to count and once to number.
     """
     reader = spark.read.option("lineSep", "\n")
     if base_path:
@@ -109,7 +111,7 @@ def read_numbered_lines(spark: SparkSession, paths: Sequence[str], base_path: st
         Window.unboundedPreceding, -1)
     offsets = splits.select("_file", "_block", "_first",
                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    numbered = join_dimension(tagged, offsets, ["_file", "_block"])
+    numbered = join_dimension(tagged, stored(offsets, "split-offsets"), ["_file", "_block"])
     return numbered.select(
         *extra, F.col("_file").alias("file"),
         (F.col("_offset") + F.col("_rid") - F.col("_first") + 1).alias("line_no"), "value")
