@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tabgrade.llm.staging import staged
 
+#: What is trimmed off both ends of a line.
+BLANKS = " \t\r\f\v"
+
 
 def page_lines(html: Column) -> Column:
     """The text lines of a page: markup out, one line per block, blanks trimmed."""
@@ -15,7 +18,7 @@ def page_lines(html: Column) -> Column:
     text = F.regexp_replace(text, r"<[^>]*>", "")
     for entity, char in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&nbsp;", " "), ("&amp;", "&")):
         text = F.replace(text, F.lit(entity), F.lit(char))
-    return F.filter(F.transform(F.split(text, "\n"), F.trim), lambda line: line != "")
+    return F.filter(F.transform(F.split(text, "\n"), lambda line: F.trim(line, F.lit(BLANKS))), lambda line: line != "")
 
 
 def drop_site_boilerplate(pages: DataFrame, max_ratio: float = 0.3, min_pages: int = 3) -> DataFrame:
