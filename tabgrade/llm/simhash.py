@@ -6,6 +6,11 @@ three bits of exactly one code word, its home anchor.  Two fingerprints that
 differ in at most four bits differ in at most one bit of some block, so there
 one's home anchor lies within four bits of the other.  Fingerprints are sent to
 every anchor within that radius and compared there.
+
+The number of anchors is fixed, so large inputs crowd them.  Around a crowded
+anchor the bits outside its block are cut into five parts.  Fingerprints that
+differ in at most four bits agree on one of these parts, so it is enough to
+compare those that share a part.
 """
 
 from __future__ import annotations
@@ -28,6 +33,10 @@ BLOCKS = ((0, 22), (22, 21), (43, 21))
 #: The generator polynomial of the binary Golay code of length 23.
 GENERATOR = 0b101011100011
 RADIUS = 3
+#: Around anchors with more fingerprints than this, only those that share a part are compared.
+CROWD = 20_000
+#: First bit and number of bits of each part of the 42 or 43 bits outside a block.
+PARTS = ((0, 9), (9, 9), (18, 9), (27, 8), (35, 8))
 
 
 def fingerprint(text: Column, shingle: int = 4) -> Column:
@@ -72,23 +81,51 @@ def _errors() -> list[np.ndarray]:
     return [patterns[left == x] for x in range(1 << 11)]
 
 
-def _anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _around(prints: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each block: the anchors near each fingerprint, the fingerprint, and whether it is at home there."""
     errors = _errors()
+    for block, (first, width) in enumerate(BLOCKS):
+        part = (prints >> np.uint64(first) & np.uint64((1 << width) - 1)).astype(np.int64)
+        near = [errors[x] for x in _remainder(part)]
+        counts = [len(x) for x in near]
+        pattern = np.concatenate(near) if near else np.empty(0, np.int64)
+        yield block, (np.repeat(part, counts) ^ pattern) * 3 + block, np.repeat(prints, counts), np.bitwise_count(pattern) <= RADIUS
+
+
+def _crowds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        prints = batch["fp"].to_numpy().view(np.uint64)
-        for block, (first, width) in enumerate(BLOCKS):
-            part = (prints >> np.uint64(first) & np.uint64((1 << width) - 1)).astype(np.int64)
-            near = [errors[x] for x in _remainder(part)]
-            counts = [len(x) for x in near]
-            pattern = np.concatenate(near) if near else np.empty(0, np.int64)
-            anchor = np.repeat(part, counts) ^ pattern
-            yield pd.DataFrame({"anchor": anchor * 3 + block, "fp": np.repeat(prints.view(np.int64), counts),
-                                "home": np.bitwise_count(pattern) <= RADIUS})
+        for _, anchor, _, _ in _around(batch["fp"].to_numpy().view(np.uint64)):
+            anchors, n = np.unique(anchor, return_counts=True)
+            yield pd.DataFrame({"anchor": anchors, "n": n})
+
+
+def _outside(prints: np.ndarray, block: int) -> np.ndarray:
+    """The bits of fingerprints without those of a block, moved together."""
+    first, width = BLOCKS[block]
+    above = prints >> np.uint64(first + width - 1) >> np.uint64(1)
+    return above << np.uint64(first) | prints & np.uint64((1 << first) - 1)
+
+
+def _meeting_places(crowded: np.ndarray):
+    """Send each fingerprint to its anchors, and around ``crowded`` ones to a place for each of its parts."""
+    def places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for block, anchor, prints, home in _around(batch["fp"].to_numpy().view(np.uint64)):
+                split = np.isin(anchor, crowded)
+                yield pd.DataFrame({"place": anchor[~split] << 12, "fp": prints[~split].view(np.int64), "home": home[~split]})
+                if split.any():
+                    rest = _outside(prints[split], block)
+                    for number, (first, width) in enumerate(PARTS, 1):
+                        value = (rest >> np.uint64(first) & np.uint64((1 << width) - 1)).astype(np.int64)
+                        yield pd.DataFrame({"place": anchor[split] << 12 | number << 9 | value,
+                                            "fp": prints[split].view(np.int64), "home": home[split]})
+
+    return places
 
 
 def _links(distance: int):
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        """Links that join what lies close together around one anchor: fewer than its fingerprints."""
+        """Links that join what lies close together in one place: fewer than its fingerprints."""
         prints = group["fp"].to_numpy().view(np.uint64)
         label, links = np.arange(len(prints)), []
         for i in np.flatnonzero(group["home"].to_numpy()):
@@ -115,9 +152,12 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     if distance > 4:
         raise ValueError("the three blocks guarantee links of up to four differing bits")
     prints = staged(docs.select(F.col(doc_id).alias("doc_id"), fingerprint(F.col(text), shingle).alias("fp")), "fingerprints")
-    groups = prints.groupBy("fp").agg(F.min("doc_id").alias("first"))
-    links = staged(groups.select("fp").mapInPandas(_anchors, "anchor long, fp long, home boolean")
-                   .groupBy("anchor").applyInPandas(_links(distance), "a long, b long").distinct(), "links")
+    groups = staged(prints.groupBy("fp").agg(F.min("doc_id").alias("first")), "distinct_fingerprints")
+    # the code has 4096 words, so there are at most 12,288 anchors
+    crowded = (groups.select("fp").mapInPandas(_crowds, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
+               .where(F.col("n") > CROWD).select("anchor").toPandas()["anchor"].to_numpy(np.int64))
+    links = staged(groups.select("fp").mapInPandas(_meeting_places(crowded), "place long, fp long, home boolean")
+                   .groupBy("place").applyInPandas(_links(distance), "a long, b long").distinct(), "links")
     joined = connected_components(links)
     linked = (groups.join(joined, groups.fp == joined.node, "left")
               .withColumn("root", F.coalesce("root", "fp")))
