@@ -195,3 +195,9 @@ def test_invalid_training_rows_fail_unless_skipped(spark, mid_dir):
                             skip_invalid=False)
     out = J.train_and_compare(samples, batches, specs, tempfile.mkdtemp(), keys=["dst"])
     assert [r.model_key for r in out.collect()] == ["dst"]
+
+
+def test_large_tables_train_in_few_partitions(spark):
+    assert J.spread(spark.range(1_000_000, numPartitions=8)).rdd.getNumPartitions() == 10
+    assert J.spread(spark.range(1000)).rdd.getNumPartitions() == 1
+    assert J.rows_per_partition(10**10) == 1_000_000
