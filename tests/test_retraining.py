@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import threading
 from collections import Counter
 
 import numpy as np
@@ -110,6 +111,16 @@ def test_models_are_rebuilt_from_the_log(spark, small_dir, tmp_path):
     assert ST.load_model(str(tmp_path), "dst")[1].stages and not os.path.exists(tmp_path / "rfc")
 
 
+def test_small_models_are_refitted_at_once(spark, small_dir, tmp_path, monkeypatch):
+    samples = read_table(spark, small_dir, "lab_samples")
+    one = J.labelled(samples).first().batch_id
+    saves = spark.createDataFrame([(1, "dst", [one], 1), (2, "rfc", [one], 1)], "save_id long, model_key string, train_batches array<long>, saved_at long")
+    both = threading.Barrier(2, timeout=60)  # breaks if one fit waits for the other
+    monkeypatch.setattr(retraining, "fit_models", lambda rows, configs, keys, store: {keys[0]: both.wait()})
+    _, models = retraining.fit_logged(saves.withColumn("store_uri", F.lit("s")), MD.REGISTERED, samples, str(tmp_path))
+    assert set(models) == {"dst", "rfc"} and retraining.at_once(10**8) == 1
+
+
 def test_cross_validation_matches_a_plain_loop(spark, small_dir):
     rows = samples_of_roles(spark, small_dir, ["train"])
     got = {r.max_depth: r for r in retraining.cross_validate(rows, [1, 3], folds=2).collect()}
