@@ -1,8 +1,9 @@
-"""A fitted decision tree as plain rules over measurements."""
+"""A fitted decision tree as plain rules over measurements, and the shallower trees within it."""
 
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
@@ -55,3 +56,24 @@ def rules_of(model: PipelineModel) -> list[Rule]:
                     bounds[name] = max(above, default=None), min(up_to, default=None)
             rules.append(Rule(int(float(leaf[1])), bounds))
     return rules
+
+
+def grades_by_depth(model: PipelineModel, depths: Sequence[int]) -> list[tuple[int, int, int]]:
+    """``(leaf, depth, grade)`` for every leaf of a decision tree: what trees of smaller depths grade its rows.
+
+    A tree is grown level by level, and no split depends on how many levels follow.
+    So the tree of a smaller depth is this one cut off there, where each node
+    gives the grade of most of its training rows.  Leaves are numbered from 0 as
+    by the model's ``leafCol``.
+    """
+    found, leaves = [], 0
+    todo = [(model.stages[1]._call_java("rootNode"), [])]
+    while todo:
+        node, above = todo.pop()
+        path = [*above, int(node.prediction())]
+        if node.getClass().getSimpleName() == "LeafNode":
+            found += [(leaves, depth, path[min(depth, len(path) - 1)]) for depth in depths]
+            leaves += 1
+        else:
+            todo += [(node.rightChild(), path), (node.leftChild(), path)]
+    return found

@@ -135,6 +135,17 @@ def test_cross_validation_matches_a_plain_loop(spark, small_dir):
         assert got[depth].n == n and got[depth].accuracy == pytest.approx(hits / n)
 
 
+def test_one_tree_for_each_fold_holds_all_depths(spark, small_dir, monkeypatch):
+    fits, fit = [], MD.fit
+    monkeypatch.setattr(MD, "fit", lambda rows, config: fits.append(config.params["max_depth"]) or fit(rows, config))
+    rows = samples_of_roles(spark, small_dir, ["train"])
+    depths = [1, 2, 4, 7]
+    together = {r.max_depth: (r.n, r.accuracy, r.weighted_f1) for r in retraining.cross_validate(rows, depths, folds=2).collect()}
+    assert fits == [7, 7]
+    alone = [retraining.cross_validate(rows, [depth], folds=2).first() for depth in depths]
+    assert together == {r.max_depth: (r.n, pytest.approx(r.accuracy), pytest.approx(r.weighted_f1)) for r in alone}
+
+
 def test_later_months_change_nothing_before(spark, small_dir):
     rows = read_table(spark, small_dir, "lab_samples").where("received_at < '2025-06-01'")
     plain = {r.month: r for r in retraining.backtest(rows).collect()}
