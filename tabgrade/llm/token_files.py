@@ -36,6 +36,10 @@ BLOCKS = ("shard int, block long, first long, n int, unit string, plane_bytes ar
 #: letter and a sign.  Each piece is white space and what follows it.
 _PIECES = re.compile(r"\s*(?:[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[\s!-/:-@\[-`{-~]|\Z)|\S+)|\s+")
 _ONE_BLANK = re.compile(r" ?\S+")
+#: Pieces that are one word to the tokenizer, too.
+_WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+#: Added tokens that may lie in two pieces or begin inside a word.
+_MAY_BE_CUT = re.compile(r"^\w|\s")
 #: Pieces that a worker keeps with their ids, and their longest length.
 _KNOWN_PIECES, _KNOWN_LETTERS = 1_000_000, 40
 #: Bytes of text that are encoded at a time; a longer text is taken alone.
@@ -76,14 +80,17 @@ def _encoder(definition: str):
     before = tokenizer.pre_tokenizer
     if tokenizer.normalizer or not isinstance(before, pre_tokenizers.ByteLevel) or not before.use_regex or before.add_prefix_space:
         return ids
-    return _PieceEncoder(ids)
+    if any(_MAY_BE_CUT.search(token.content) for token in tokenizer.get_added_tokens_decoder().values()):
+        return ids
+    letters = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    return _PieceEncoder(ids, tokenizer.model, lambda text: letters.pre_tokenize_str(text)[0][0])
 
 
 class _PieceEncoder:
     """Encodes by pieces, each of them once while it is known."""
 
-    def __init__(self, ids):
-        self.ids, self.known = ids, {}
+    def __init__(self, ids, model, letters):
+        self.ids, self.model, self.letters, self.known = ids, model, letters, {}
         self.line_end = ids(["\n"])[0]
 
     def __call__(self, texts: list[str]) -> list[bytes]:
@@ -100,18 +107,28 @@ class _PieceEncoder:
         return out
 
     def _new(self, pieces: list[str]) -> list[bytes]:
-        """Ids of pieces; most are encoded as lines of one text, which is faster than one by one."""
-        lines = [piece for piece in pieces if _ONE_BLANK.fullmatch(piece)]
-        found = {}
+        """Ids of pieces; words go straight to the model, and most others are encoded as lines of one text, which is faster than one by one."""
+        words = [piece for piece in pieces if _WORD.fullmatch(piece)]
+        found = dict(zip(words, self._words(words), strict=True))
+        lines = [piece for piece in pieces if piece not in found and _ONE_BLANK.fullmatch(piece)]
         if len(self.line_end) == 4 and lines:
             ids = np.frombuffer(self.ids(["\n".join(lines)])[0], "<u4")
             ends = np.append(np.flatnonzero(ids == np.frombuffer(self.line_end, "<u4")[0]), len(ids)) * 4
             data, begins = ids.tobytes(), np.append(0, ends[:-1] + 4)
-            found = {line: data[a:b] for line, a, b in zip(lines, begins.tolist(), ends.tolist(), strict=True)}
+            found |= {line: data[a:b] for line, a, b in zip(lines, begins.tolist(), ends.tolist(), strict=True)}
         rest = [piece for piece in pieces if piece not in found]
         found.update(zip(rest, self.ids(rest), strict=True))
         return [found[piece] for piece in pieces]
 
+    def _words(self, words: list[str]) -> list[bytes]:
+        """Ids of single words, which need not be looked for in a text again."""
+        if not words:
+            return []
+        tokenize = self.model.tokenize
+        ids = [[token.id for token in tokenize(word)] for word in self.letters("\n".join(words)).split(self.letters("\n"))]
+        data, ends = np.array([x for one in ids for x in one], "<u4").tobytes(), np.cumsum([len(one) for one in ids]) * 4
+        return [data[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist(), strict=False)]
+
 
 def _writer(definition, end: int, unit: str, block_ids: int, schema: pa.Schema):
     """Encode sorted documents and yield full blocks; one block of ids waits at a time."""

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from tabgrade.llm.token_files import TOKENIZER, from_planes, read_token_ids, to_planes, write_token_ids
+from tabgrade.llm.token_files import TOKENIZER, _encoder, from_planes, read_token_ids, to_planes, write_token_ids
 
 #: Blanks of all kinds, since texts are cut at some of them before they are encoded.
 TEXTS = ["It's  a\ttest \n of   blanks ,  isn't it ?", " leading", "trailing ", " ", "", None, "a b  c", "x\x1c y \x1c z", "日本語 の 文",
@@ -45,3 +45,23 @@ def test_repeated_and_missing_ids_and_no_documents(spark, tmp_path):
     assert got == [(0, 1, None), (1, 2, None), (3, 3, 1), (6, 3, 1)]
     write_token_ids(docs.where("doc_id = 5"), str(tmp_path / "none"))
     assert read_token_ids(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_new_words_go_straight_to_the_model(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), encoding="utf-8") as file:
+        definition = file.read()
+    text = "Zuversicht überwiegt meistens quxly"
+    encode = _encoder(definition)
+    monkeypatch.setattr(encode, "known", {})
+    monkeypatch.setattr(encode, "ids", lambda texts: [pytest.fail(f"encoded as a text: {x!r}") for x in texts])
+    assert np.frombuffer(encode([text])[0], "<u4").tolist() == Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids
+
+
+def test_added_tokens_of_several_words(spark, tmp_path):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+    tokenizer.add_tokens(["new york"])
+    tokenizer.save(str(tmp_path / "added.json"))
+    text = "in new york, new yorkers"
+    write_token_ids(spark.createDataFrame([(1, text)], "doc_id long, text string"), str(tmp_path / "ids"), str(tmp_path / "added.json"))
+    ids = np.frombuffer(read_token_ids(spark, str(tmp_path / "ids")).first().ids, "<u4").tolist()
+    assert ids == tokenizer.encode(text, add_special_tokens=False).ids + [0]
