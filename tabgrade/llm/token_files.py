@@ -32,18 +32,26 @@ TOKENIZER = "byte_bpe_50k.json"
 BLOCKS = ("shard int, block long, first long, n int, unit string, plane_bytes array<int>, "
           "documents array<struct<doc_id:{id},first:bigint,n:bigint>>, planes binary")
 
-#: Pieces of text between which a byte-level tokenizer always begins a new word: before white space, and between a
-#: letter and a sign.  Each piece is white space and what follows it.
-_PIECES = re.compile(r"\s*(?:[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[\s!-/:-@\[-`{-~]|\Z)|\S+)|\s+")
-_ONE_BLANK = re.compile(r" ?\S+")
+#: Kinds of bytes, by which texts are cut into pieces where a byte-level tokenizer always begins a new word.
+_UNKNOWN, _BREAK, _BLANK, _SOLID, _LETTER, _DIGIT, _SIGN, _QUOTE = range(8)
+_KINDS = np.full(256, _SOLID, np.uint8)
+_KINDS[:128] = [_BREAK if c in "\t\n\r" else _BLANK if c == " " else _UNKNOWN if not c.isprintable() else _LETTER if c.isalpha()
+                else _DIGIT if c.isdigit() else _QUOTE if c == "'" else _SIGN for c in map(chr, range(128))]
+#: White space beyond ASCII, as the numbers that its two or three bytes make.
+_WIDE_BLANKS = [int.from_bytes(c.encode(), "big") for c in map(chr, range(128, 1 << 16)) if c.isspace()]
+#: Whether a piece always ends between bytes of two kinds: before white space, after a line break, and between letters, digits
+#: and signs, except that an apostrophe may belong to the letters after it.
+_ENDS = np.zeros((8, 8), bool)
+_ENDS[_SOLID:, [_BREAK, _BLANK]] = True
+_ENDS[_BREAK, _SOLID:] = True
+_ENDS[_LETTER, [_DIGIT, _SIGN, _QUOTE]] = _ENDS[_DIGIT, [_LETTER, _SIGN, _QUOTE]] = _ENDS[_SIGN, [_LETTER, _DIGIT]] = _ENDS[_QUOTE, _DIGIT] = True
+_ENDS = _ENDS.reshape(-1)
 #: Pieces that are one word to the tokenizer, too.
-_WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
-#: Added tokens that may lie in two pieces or begin inside a word.
-_MAY_BE_CUT = re.compile(r"^\w|\s")
+_WORD = re.compile(r" ?(?:[A-Za-zÀ-ÖØ-öø-ÿ]+|[0-9]+|[!-&(-/:-@\[-`{-~]+)")
 #: Pieces that a worker keeps with their ids, and their longest length.
-_KNOWN_PIECES, _KNOWN_LETTERS = 1_000_000, 40
+_KNOWN_PIECES, _KNOWN_BYTES = 1_000_000, 40
 #: Bytes of text that are encoded at a time; a longer text is taken alone.
-_SLICE_BYTES = 1 << 20
+_SLICE_BYTES = 1 << 22
 
 
 def to_planes(ids: np.ndarray, unit: str) -> list[bytes]:
@@ -80,54 +88,100 @@ def _encoder(definition: str):
     before = tokenizer.pre_tokenizer
     if tokenizer.normalizer or not isinstance(before, pre_tokenizers.ByteLevel) or not before.use_regex or before.add_prefix_space:
         return ids
-    if any(_MAY_BE_CUT.search(token.content) for token in tokenizer.get_added_tokens_decoder().values()):
-        return ids
     letters = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-    return _PieceEncoder(ids, tokenizer.model, lambda text: letters.pre_tokenize_str(text)[0][0])
+    spelled = {c: letters.pre_tokenize_str(chr(c))[0][0] for c in range(256) if _WORD.fullmatch(chr(c)) or c == ord(" ")}
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    return _PieceEncoder(ids, tokenizer.model, spelled, added)
+
+
+def _piece_ends(data: np.ndarray) -> np.ndarray:
+    """Whether a piece of UTF-8 text begins at each byte but the first."""
+    kinds = _KINDS[data]
+    lead = np.flatnonzero(data[:-1] == 0xC3)
+    lead = lead[(data[lead + 1] != 0x97) & (data[lead + 1] != 0xB7)]  # À to ÿ without the signs × and ÷
+    kinds[lead] = kinds[lead + 1] = _LETTER
+    lead = np.flatnonzero((data == 0xC2) | ((data >= 0xE1) & (data <= 0xE3)))
+    if len(lead):
+        wide = np.append(data, [0, 0]).astype(np.uint32)
+        two = wide[lead] << 8 | wide[lead + 1]
+        lead = lead[np.isin(np.where(data[lead] == 0xC2, two, two << 8 | wide[lead + 2]), _WIDE_BLANKS)]
+        kinds[lead] = kinds[lead + 1] = kinds[lead[data[lead] != 0xC2] + 2] = _UNKNOWN
+    ends = _ENDS[kinds[:-1] << 3 | kinds[1:]]
+    white = (kinds == _BREAK) | (kinds == _BLANK)
+    ends[:-1] |= white[1:-1] & (kinds[2:] >= _SOLID)  # the last of several blanks
+    return ends
 
 
 class _PieceEncoder:
     """Encodes by pieces, each of them once while it is known."""
 
-    def __init__(self, ids, model, letters):
+    def __init__(self, ids, model, letters, added):
         self.ids, self.model, self.letters, self.known = ids, model, letters, {}
-        self.line_end = ids(["\n"])[0]
+        self.added = [token for token in added if token]
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        pieces = [_PIECES.findall(text) for text in texts]
+        whole = [any(token in text for token in self.added) for text in texts]  # added tokens may lie in several pieces
+        if not any(whole):
+            return self._by_pieces(texts)
+        plain = iter(self.ids([text for text, one in zip(texts, whole, strict=True) if one]))
+        rest = iter(self._by_pieces([text for text, one in zip(texts, whole, strict=True) if not one]))
+        return [next(plain if one else rest) for one in whole]
+
+    def _by_pieces(self, texts: list[str]) -> list[bytes]:
+        if not texts:
+            return []
+        raw = [text.encode() for text in texts]
+        data = b"\0".join([*raw, b""])
+        stops = np.cumsum([len(text) + 1 for text in raw]) - 1
+        begins = np.append(True, np.append(_piece_ends(np.frombuffer(data, np.uint8)), True))
+        begins[stops] = begins[stops + 1] = True
+        offsets = np.flatnonzero(begins)
+        stops = np.searchsorted(offsets, stops)
+        given = np.ones(len(offsets) - 1, bool)
+        given[stops] = False  # what parts the texts is no piece
+        buffers = [np.packbits(given, bitorder="little"), offsets, data]
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(given), list(map(pa.py_buffer, buffers))).dictionary_encode()
+        found = self._known(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
+        sizes = np.array([*map(len, found), 0]) // 4
+        kind = pieces.indices.fill_null(len(found)).to_numpy()
+        firsts, n = (np.cumsum(sizes) - sizes)[kind], sizes[kind]
+        ends = np.cumsum(n)
+        ids = np.frombuffer(b"".join(found), "<u4")[np.repeat(firsts - ends + n, n) + np.arange(ends[-1])].tobytes()
+        ends = (ends[stops] * 4).tolist()
+        return [ids[a:b] for a, b in zip([0, *ends], ends, strict=False)]
+
+    def _known(self, pieces: list[bytes]) -> list[bytes]:
+        """Ids of different pieces."""
         known = self.known
-        new = [piece for piece in set().union(*pieces) if piece not in known]
-        known.update(zip(new, self._new(new), strict=True))
-        out = [b"".join(map(known.__getitem__, found)) for found in pieces]
-        for piece in new:
-            if len(piece) > _KNOWN_LETTERS:
-                del known[piece]
         if len(known) > _KNOWN_PIECES:
             known.clear()
-        return out
+        found = list(map(known.get, pieces))
+        new = [i for i, ids in enumerate(found) if ids is None]
+        for i, ids in zip(new, self._new([pieces[i].decode() for i in new]), strict=True):
+            found[i] = ids
+            if len(pieces[i]) <= _KNOWN_BYTES:
+                known[pieces[i]] = ids
+        return found
 
     def _new(self, pieces: list[str]) -> list[bytes]:
-        """Ids of pieces; words go straight to the model, and most others are encoded as lines of one text, which is faster than one by one."""
-        words = [piece for piece in pieces if _WORD.fullmatch(piece)]
-        found = dict(zip(words, self._words(words), strict=True))
-        lines = [piece for piece in pieces if piece not in found and _ONE_BLANK.fullmatch(piece)]
-        if len(self.line_end) == 4 and lines:
-            ids = np.frombuffer(self.ids(["\n".join(lines)])[0], "<u4")
-            ends = np.append(np.flatnonzero(ids == np.frombuffer(self.line_end, "<u4")[0]), len(ids)) * 4
-            data, begins = ids.tobytes(), np.append(0, ends[:-1] + 4)
-            found |= {line: data[a:b] for line, a, b in zip(lines, begins.tolist(), ends.tolist(), strict=True)}
-        rest = [piece for piece in pieces if piece not in found]
-        found.update(zip(rest, self.ids(rest), strict=True))
-        return [found[piece] for piece in pieces]
+        """Ids of pieces that are not known yet; words go straight to the model."""
+        straight = [_WORD.fullmatch(piece) is not None for piece in pieces]
+        words = iter(self._words([piece for piece, one in zip(pieces, straight, strict=True) if one]))
+        rest = [piece for piece, one in zip(pieces, straight, strict=True) if not one]
+        rest = iter(self.ids(rest) if rest else [])
+        return [next(words if one else rest) for one in straight]
 
     def _words(self, words: list[str]) -> list[bytes]:
         """Ids of single words, which need not be looked for in a text again."""
         if not words:
             return []
-        tokenize = self.model.tokenize
-        ids = [[token.id for token in tokenize(word)] for word in self.letters("\n".join(words)).split(self.letters("\n"))]
-        data, ends = np.array([x for one in ids for x in one], "<u4").tobytes(), np.cumsum([len(one) for one in ids]) * 4
-        return [data[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist(), strict=False)]
+        tokenize, ids, ends = self.model.tokenize, [], []
+        for word in "\n".join(words).translate(self.letters).split("\n"):
+            for token in tokenize(word):
+                ids.append(token.id)
+            ends.append(4 * len(ids))
+        data = np.array(ids, "<u4").tobytes()
+        return [data[a:b] for a, b in zip([0, *ends], ends, strict=False)]
 
 
 def _writer(definition, end: int, unit: str, block_ids: int, schema: pa.Schema):

@@ -57,6 +57,28 @@ def test_new_words_go_straight_to_the_model(monkeypatch):
     assert np.frombuffer(encode([text])[0], "<u4").tolist() == Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids
 
 
+def test_a_word_is_encoded_once_whatever_signs_and_breaks_surround_it(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), encoding="utf-8") as file:
+        definition = file.read()
+    encode, seen = _encoder(definition), []
+    monkeypatch.setattr(encode, "known", {})
+    monkeypatch.setattr(encode, "_new", lambda pieces, new=encode._new: seen.extend(pieces) or new(pieces))
+    text = "quxly\nquxly,quxly(quxly)7quxly-quxly"
+    assert np.frombuffer(encode([text])[0], "<u4").tolist() == Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids
+    assert sorted(seen) == ["\n", "(", ")", ",", "-", "7", "quxly"]
+
+
+def test_random_texts_match_the_tokenizer():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), encoding="utf-8") as file:
+        definition = file.read()
+    parts = [*" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000\0\u200b'._-–“×÷éßñªabst12½日の\u0301😀", "  ", "\n\n", "'s", "'ll", "re", "<|endoftext|>"]
+    random = np.random.default_rng(5)
+    texts = ["".join(random.choice(parts, n)) for n in random.integers(0, 14, 20_000)]
+    plain = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
+    for text, ids, expected in zip(texts, _encoder(definition)(texts), plain, strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == expected.ids, text
+
+
 def test_added_tokens_of_several_words(spark, tmp_path):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
     tokenizer.add_tokens(["new york"])
